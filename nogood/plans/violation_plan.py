@@ -101,9 +101,17 @@ def build(
     row_id: str | None = None,
     multi_table: bool = False,
     skew_options: skew.SkewOptions | None = None,
+    hot_key_cache: dict | None = None,
+    bind: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The violations of ``rule`` as a lazy DataFrame.
 
+    ``bind`` maps variables to DataFrames of their own (rows of one table
+    split in parts, say), overriding the table the rule names.
+
+    ``hot_key_cache`` lets several plans over the same tables share one hot-key
+    count per table and key (see :mod:`nogood.plans.skew`).
+
     ``row_id`` names a column that identifies a row; when given, assignments
     that bind two variables to rows with the same identifier are excluded
     (so a row never pairs with itself or its copies), and the identifier is
@@ -115,7 +123,8 @@ def build(
         raise RuleValidationError(f"rule names several tables: {rule.tables}")
     opts = skew_options or skew.SkewOptions()
     variables = rule.variables
-    frames = {v: resolve(rule.table_of(v)) for v in variables}
+    bind = bind or {}
+    frames = {v: bind[v] if v in bind else resolve(rule.table_of(v)) for v in variables}
 
     # Columns must exist with exactly the case written in the rule.
     for p in rule.predicates:
@@ -167,7 +176,8 @@ def build(
         others = [p for p in usable if p not in eqs]
         residual = _conjunction([predicate_column(p) for p in others] + distinct_rows(nxt, bound))
         if eqs:
-            plan = _equi_join(plan, sides[nxt], nxt, eqs, residual, opts)
+            plan = _equi_join(plan, sides[nxt], frames[nxt], nxt, eqs, residual, opts,
+                              hot_key_cache if hot_key_cache is not None else {})
         elif residual is not None:
             plan = plan.join(sides[nxt], residual, "inner")
         else:
@@ -181,14 +191,21 @@ def build(
     return plan.select(selected)
 
 
-def _equi_join(plan: DataFrame, side: DataFrame, variable: str, eqs: list[Predicate],
-               residual: Column | None, opts: skew.SkewOptions) -> DataFrame:
-    left_keys, right_keys = [], []
+def _equi_join(plan: DataFrame, side: DataFrame, source: DataFrame, variable: str,
+               eqs: list[Predicate], residual: Column | None, opts: skew.SkewOptions,
+               cache: dict) -> DataFrame:
+    left_keys, right_keys, source_keys = [], [], []
     for p in eqs:
         mine, other = (p.right, p.left) if p.right.variable == variable else (p.left, p.right)
         left_keys.append(out_name(other.variable, other.column))
         right_keys.append(out_name(mine.variable, mine.column))
-    hot = skew.hot_keys(side, right_keys, opts)
+        source_keys.append(mine.column)
+    # Key counts on the whole source table bound those of the filtered side,
+    # so one count per table and key serves every rule that joins on it.
+    memo = (id(source), tuple(source_keys))
+    if memo not in cache:
+        cache[memo] = skew.hot_keys(source, source_keys, opts)
+    hot = cache[memo]
     if hot is not None:
         return skew.split_join(plan, side, left_keys, right_keys, residual, hot)
     cond = _conjunction([F.col(_q(lk)) == F.col(_q(rk)) for lk, rk in zip(left_keys, right_keys)])
