@@ -47,17 +47,12 @@ def _sides(rule: Rule, df: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
     cols = list(df.columns)
 
     def side(v: str) -> DataFrame:
-        s = df.select([F.col(f"`{c}`").alias(violation_plan.out_name(v, c)) for c in cols])
-        for p in rule.predicates:
-            if p.variables() <= {v}:
-                s = s.where(violation_plan.predicate_column(p))
-        return s
-
-    cond = F.lit(True)
-    for p in rule.predicates:
-        if len(p.variables()) == 2:
-            cond = cond & violation_plan.predicate_column(p)
-    return side(a), side(b), cond
+        s = df.selectExpr(*[f"`{c}` AS `{violation_plan.out_name(v, c)}`" for c in cols])
+        own = [violation_plan.predicate_sql(p) for p in rule.predicates if p.variables() <= {v}]
+        return s.where(" AND ".join(own)) if own else s
+
+    cross = [violation_plan.predicate_sql(p) for p in rule.predicates if len(p.variables()) == 2]
+    return side(a), side(b), F.expr(" AND ".join(cross) if cross else "true")
 
 
 def _with_probe_id(df: DataFrame, name: str) -> DataFrame:

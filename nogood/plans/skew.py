@@ -14,8 +14,8 @@ cells:
   cell and no pair is lost or repeated;
 * cold keys get a 1 x 1 grid: no copies and no extra work.
 
-The hot keys come from a count per key that Spark pre-aggregates on the map
-side. Only keys above the threshold are collected, and at most
+The hot keys come from a count per key over a small seeded sample. Only
+keys above the threshold are collected, and at most
 ``max_hot_keys`` of them, so what is broadcast has a proven size bound. If
 there are more, no key is singled out and adaptive query execution's skew
 handling is left to split large partitions.
@@ -43,28 +43,42 @@ class SkewOptions:
     (so at most ``max_split ** 2`` cells, and each row copied at most
     ``max_split`` times).
     ``max_hot_keys``: upper bound on the broadcast list of hot keys.
+    ``sample_hits``: expected sample hits of a key at the threshold.
     """
 
     enabled: bool = True
     hot_key_rows: int = 20_000
     max_split: int = 32
     max_hot_keys: int = 10_000
+    sample_hits: int = 64
+    seed: int = 7
 
 
 def hot_keys(side: DataFrame, keys: list[str], opts: SkewOptions) -> DataFrame | None:
-    """Small DataFrame ``(keys..., grid)`` for the hot keys of ``side``, or None."""
+    """Small DataFrame ``(keys..., grid)`` for the hot keys of ``side``, or None.
+
+    Keys are counted in a seeded Bernoulli sample that hits a key of
+    ``hot_key_rows`` rows about ``sample_hits`` times, so the count costs one
+    scan of the key columns and a tiny shuffle. A key is taken as hot when its
+    estimated size exceeds half the threshold; a cold key taken for hot only
+    costs a few copies, since the split join is exact for any set of keys.
+    """
     if not opts.enabled or not keys:
         return None
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(_q(k)).isNotNull()
+    fraction = min(1.0, opts.sample_hits / opts.hot_key_rows)
+    sampled = side.where(not_null).select(*[F.col(_q(k)) for k in keys])
+    if fraction < 1.0:
+        sampled = sampled.sample(withReplacement=False, fraction=fraction, seed=opts.seed)
     counts = (
-        side.where(not_null)
-        .groupBy(*[F.col(_q(k)) for k in keys])
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > opts.hot_key_rows)
+        sampled.groupBy(*[F.col(_q(k)) for k in keys])
+        .agg((F.count(F.lit(1)) / F.lit(fraction)).alias("rows"))
+        .where(F.col("rows") > opts.hot_key_rows / 2)
     )
-    found = counts.limit(opts.max_hot_keys + 1).collect()
+    # One top-k job: Spark keeps the largest counts per task and merges them.
+    found = counts.orderBy(F.col("rows").desc()).limit(opts.max_hot_keys + 1).collect()
     if not found or len(found) > opts.max_hot_keys:
         return None
     key_fields = [side.schema[k] for k in keys]
@@ -74,7 +88,7 @@ def hot_keys(side: DataFrame, keys: list[str], opts: SkewOptions) -> DataFrame |
     )
     rows = [
         tuple(r[k] for k in keys)
-        + (int(min(opts.max_split, -(-r["rows"] // opts.hot_key_rows))),)
+        + (int(min(opts.max_split, max(2, -(-int(r["rows"]) // opts.hot_key_rows)))),)
         for r in found
     ]
     return side.sparkSession.createDataFrame(rows, schema)

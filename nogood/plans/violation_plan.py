@@ -32,14 +32,10 @@ from pyspark.sql import functions as F
 from nogood.plans import skew
 from nogood.plans.rule import Const, Predicate, Ref, Rule, RuleValidationError
 
-COMPARE: dict[str, Callable[[Column, Column], Column]] = {
-    "==": lambda a, b: a == b,
-    "<>": lambda a, b: a != b,
-    "<": lambda a, b: a < b,
-    "<=": lambda a, b: a <= b,
-    ">": lambda a, b: a > b,
-    ">=": lambda a, b: a >= b,
-}
+# Rule operators and their Spark SQL spelling. Predicates are built as SQL
+# expression text: one call per clause keeps plan building cheap for rules
+# with hundreds of predicates.
+SQL_OPERATORS = {"==": "=", "<>": "<>", "<": "<", "<=": "<=", ">": ">", ">=": ">="}
 
 
 def _q(name: str) -> str:
@@ -50,14 +46,20 @@ def out_name(variable: str, column: str) -> str:
     return f"{variable}_{column}"
 
 
-def side_column(side) -> Column:
+def side_sql(side) -> str:
     if isinstance(side, Const):
-        return F.lit(side.value)
-    return F.col(_q(out_name(side.variable, side.column)))
+        if isinstance(side.value, str):
+            return "'" + side.value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return repr(side.value)
+    return _q(out_name(side.variable, side.column))
+
+
+def predicate_sql(p: Predicate) -> str:
+    return f"({side_sql(p.left)} {SQL_OPERATORS[p.op]} {side_sql(p.right)})"
 
 
 def predicate_column(p: Predicate) -> Column:
-    return COMPARE[p.op](side_column(p.left), side_column(p.right))
+    return F.expr(predicate_sql(p))
 
 
 def _is_join_equality(p: Predicate) -> bool:
@@ -69,11 +71,8 @@ def _is_join_equality(p: Predicate) -> bool:
     )
 
 
-def _conjunction(cols: list[Column]) -> Column | None:
-    out = None
-    for c in cols:
-        out = c if out is None else out & c
-    return out
+def _conjunction(parts: list[str]) -> str | None:
+    return " AND ".join(parts) if parts else None
 
 
 def output_columns(rule: Rule, frames: dict[str, DataFrame], all_columns: bool,
@@ -145,9 +144,9 @@ def build(
     sides: dict[str, DataFrame] = {}
     pending = list(rule.predicates)
     for v in variables:
-        side = frames[v].select([F.col(_q(c)).alias(out_name(v, c)) for c in needed[v]])
+        side = frames[v].selectExpr(*[f"{_q(c)} AS {_q(out_name(v, c))}" for c in needed[v]])
         own = [p for p in pending if p.variables() <= {v}]
-        cond = _conjunction([predicate_column(p) for p in own])
+        cond = _conjunction([predicate_sql(p) for p in own])
         if cond is not None:
             side = side.where(cond)
         pending = [p for p in pending if p not in own]
@@ -156,7 +155,7 @@ def build(
     def distinct_rows(v: str, bound: set[str]) -> list[Column]:
         if row_id is None:
             return []
-        return [F.col(_q(out_name(u, row_id))) != F.col(_q(out_name(v, row_id))) for u in bound]
+        return [f"({_q(out_name(u, row_id))} <> {_q(out_name(v, row_id))})" for u in sorted(bound)]
 
     linked = {v for p in pending if _is_join_equality(p) for v in p.variables()}
     start = next((v for v in variables if v in linked), variables[0])
@@ -174,25 +173,36 @@ def build(
         usable = [p for p in pending if p.variables() <= scope]
         eqs = [p for p in usable if _is_join_equality(p) and nxt in p.variables()]
         others = [p for p in usable if p not in eqs]
-        residual = _conjunction([predicate_column(p) for p in others] + distinct_rows(nxt, bound))
+        residual = _conjunction([predicate_sql(p) for p in others] + distinct_rows(nxt, bound))
         if eqs:
             plan = _equi_join(plan, sides[nxt], frames[nxt], nxt, eqs, residual, opts,
                               hot_key_cache if hot_key_cache is not None else {})
         elif residual is not None:
-            plan = plan.join(sides[nxt], residual, "inner")
+            plan = plan.join(sides[nxt], F.expr(residual), "inner")
         else:
             plan = plan.crossJoin(sides[nxt])
         pending = [p for p in pending if p not in usable]
         bound = scope
 
-    selected = [F.col(_q(out_name(v, c))) for v in variables for c in outputs[v]]
+    selected = [_q(out_name(v, c)) for v in variables for c in outputs[v]]
+    result = plan.selectExpr(*selected)
     if label:
-        selected.append(F.lit(rule.label()).alias("rule"))
-    return plan.select(selected)
+        result = result.withColumn("rule", F.lit(rule.label()))
+    return result
+
+
+def _may_have_hot_keys(source: DataFrame, opts: skew.SkewOptions, cache: dict) -> bool:
+    """False when the table is too small for any key to reach the threshold."""
+    if not opts.enabled:
+        return False
+    memo = ("rows", id(source))
+    if memo not in cache:
+        cache[memo] = source.count()
+    return cache[memo] > opts.hot_key_rows / 2
 
 
 def _equi_join(plan: DataFrame, side: DataFrame, source: DataFrame, variable: str,
-               eqs: list[Predicate], residual: Column | None, opts: skew.SkewOptions,
+               eqs: list[Predicate], residual: str | None, opts: skew.SkewOptions,
                cache: dict) -> DataFrame:
     left_keys, right_keys, source_keys = [], [], []
     for p in eqs:
@@ -204,11 +214,14 @@ def _equi_join(plan: DataFrame, side: DataFrame, source: DataFrame, variable: st
     # so one count per table and key serves every rule that joins on it.
     memo = (id(source), tuple(source_keys))
     if memo not in cache:
-        cache[memo] = skew.hot_keys(source, source_keys, opts)
+        cache[memo] = skew.hot_keys(source, source_keys, opts) if _may_have_hot_keys(
+            source, opts, cache) else None
     hot = cache[memo]
     if hot is not None:
-        return skew.split_join(plan, side, left_keys, right_keys, residual, hot)
-    cond = _conjunction([F.col(_q(lk)) == F.col(_q(rk)) for lk, rk in zip(left_keys, right_keys)])
-    if residual is not None:
-        cond = cond & residual
-    return plan.join(side, cond, "inner")
+        extra = F.expr(residual) if residual is not None else None
+        return skew.split_join(plan, side, left_keys, right_keys, extra, hot)
+    cond = _conjunction(
+        [f"({_q(lk)} = {_q(rk)})" for lk, rk in zip(left_keys, right_keys)]
+        + ([residual] if residual is not None else [])
+    )
+    return plan.join(side, F.expr(cond), "inner")
