@@ -89,9 +89,12 @@ def estimate_pairs(rule: Rule, df: DataFrame, opts: EstimateOptions = EstimateOp
     spark = df.sparkSession
     n = df.count()
     left, right, cond = _sides(rule, df)
-    size, seed = min(n, opts.first_probes), opts.seed
     if n <= opts.max_probes:
-        size = n
+        # Small enough for an exact count: the table side is bounded by the
+        # probe limit, so it may be broadcast; no per-probe grouping needed.
+        exact = right.join(F.broadcast(left), cond, "inner").count()
+        return spark.createDataFrame([(float(exact),)], "violations double")
+    size, seed = min(n, opts.first_probes), opts.seed
     while True:
         probes = _with_probe_id(_sample(left, n, size, seed), "__probe").cache()
         taken = probes.count()
