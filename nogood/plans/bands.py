@@ -1,0 +1,184 @@
+"""Range-banded joins for rules whose variables share no equality.
+
+A rule such as ``¬(t0.A<=t1.B ^ ...)`` links two variables by an ordering
+only. Compared naively, every row meets every other row: a product of the
+two sides. Here the ordering column is cut into bands instead:
+
+* band bounds are approximate quantiles of the values of both sides, taken
+  in one aggregation (at most ``bands - 1`` values reach the driver);
+* each bound value is a band of its own (a point band) and the values
+  between two bounds form an open band, so ``band(x) <= band(y)`` whenever
+  ``x <= y``, and a value held by a third of the rows sits alone in its band;
+* a pair can only satisfy ``lo <= hi`` (or ``lo < hi``) when
+  ``band(lo) <= band(hi)``; for ``<`` a point band never pairs with itself.
+
+Each band is further cut into parts by a hash of the row, sized from a count
+of rows per band (a second small aggregation), so that a band holding many
+rows is spread over several tasks. A cell is one part of a lo band with one
+part of a hi band. A lo row is copied once per hi part it may pair with (a
+contiguous range of part ids) and a hi row once per lo part, so each pair
+that may match meets in exactly one cell and pairs that cannot match never
+meet. The join on ``(lo part, hi part)`` is an ordinary equi-join; the rule's
+own predicates are its residual condition.
+
+Parts come from a hash of the row's values, not a random salt, so a
+recomputed task puts every row in the same cell again.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PART = "__nogood_part"
+_TARGET = "__nogood_target"
+_BAND = "__nogood_band"
+
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+            T.DoubleType, T.DecimalType)
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def comparable(left: T.DataType, right: T.DataType) -> bool:
+    """True when quantile bands of one type order the values of both."""
+    if isinstance(left, _NUMERIC) and isinstance(right, _NUMERIC):
+        return True
+    kinds = (T.DateType, T.TimestampType, T.TimestampNTZType)
+    return any(isinstance(left, k) and isinstance(right, k) for k in kinds)
+
+
+def _key(col: str, numeric: bool) -> Column:
+    # Numbers of any type are banded as doubles: the cast keeps their order.
+    c = F.col(_q(col))
+    return c.cast("double") if numeric else c
+
+
+def _band_of(x: Column, bounds: list, lo: int, hi: int) -> Column:
+    """Band of ``x`` among ``bounds[lo:hi]``: ``2k`` below bound ``k``, ``2k+1`` at it."""
+    if lo >= hi:
+        return F.lit(2 * lo)
+    mid = (lo + hi) // 2
+    b = F.lit(bounds[mid])
+    return (
+        F.when(x < b, _band_of(x, bounds, lo, mid))
+        .when(x == b, F.lit(2 * mid + 1))
+        .otherwise(_band_of(x, bounds, mid + 1, hi))
+    )
+
+
+def _bounds(lo_key: DataFrame, hi_key: DataFrame, bands: int) -> list:
+    """Sorted distinct approximate quantiles of the ``v`` values of both sides."""
+    probs = [k / bands for k in range(1, bands)]
+    row = lo_key.unionAll(hi_key).agg(F.percentile_approx("v", probs, 10_000).alias("q")).first()
+    found = row["q"] if row is not None and row["q"] is not None else []
+    distinct: list = []
+    for v in found:
+        if v is None:
+            continue
+        if distinct and (v == distinct[-1] or (_is_nan(v) and _is_nan(distinct[-1]))):
+            continue
+        distinct.append(v)
+    return distinct
+
+
+def _is_nan(v) -> bool:
+    return isinstance(v, float) and math.isnan(v)
+
+
+def _parts(df: DataFrame, bands: int, max_split: int) -> list[int]:
+    """Parts per band, enough for each part to hold about an even share of rows."""
+    counts = {r[_BAND]: r["n"] for r in df.groupBy(_BAND).agg(F.count(F.lit(1)).alias("n")).collect()}
+    target = max(1.0, sum(counts.values()) / bands)
+    return [int(min(max_split, max(1, math.ceil(counts.get(b, 0) / target)))) for b in range(bands)]
+
+
+def _offsets(parts: list[int]) -> list[int]:
+    out, total = [], 0
+    for p in parts:
+        out.append(total)
+        total += p
+    return out + [total]
+
+
+def _pick(values: list[int], index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
+
+
+def band_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_col: str,
+    op: str,
+    right_col: str,
+    condition: Column,
+    bands: int = 32,
+    max_split: int = 32,
+) -> DataFrame:
+    """Inner join of ``left`` and ``right`` on ``condition``, which implies
+    ``left_col op right_col`` (``op`` one of ``<``, ``<=``, ``>``, ``>=``).
+
+    The two columns must be :func:`comparable`.
+    """
+    if op in (">", ">="):
+        lo, lo_col, hi, hi_col = right, right_col, left, left_col
+        strict = op == ">"
+    else:
+        lo, lo_col, hi, hi_col = left, left_col, right, right_col
+        strict = op == "<"
+    numeric = isinstance(lo.schema[lo_col].dataType, _NUMERIC)
+    lo = lo.where(F.col(_q(lo_col)).isNotNull())
+    hi = hi.where(F.col(_q(hi_col)).isNotNull())
+    lo_key, hi_key = _key(lo_col, numeric), _key(hi_col, numeric)
+    bounds = _bounds(lo.select(lo_key.alias("v")), hi.select(hi_key.alias("v")), max(2, bands))
+    n_bands = 2 * len(bounds) + 1
+
+    lo_b = lo.withColumn(_BAND, _band_of(lo_key, bounds, 0, len(bounds)))
+    hi_b = hi.withColumn(_BAND, _band_of(hi_key, bounds, 0, len(bounds)))
+    lo_parts, hi_parts = _parts(lo_b, n_bands, max_split), _parts(hi_b, n_bands, max_split)
+    lo_off, hi_off = _offsets(lo_parts), _offsets(hi_parts)
+
+    # A lo row of band i may pair with hi bands from i on (from i + 1 when the
+    # comparison is strict and band i is a single value): hi parts first_hi[i]
+    # up to the last. A hi row of band j may pair with lo bands up to j (up to
+    # j - 1 when strict and j is a point band): lo parts 0 up to last_lo[j].
+    first_hi = [hi_off[i + 1] if strict and i % 2 else hi_off[i] for i in range(n_bands)]
+    last_lo = [lo_off[j] - 1 if strict and j % 2 else lo_off[j + 1] - 1 for j in range(n_bands)]
+    hi_last = hi_off[-1] - 1
+
+    def with_part(df: DataFrame, offsets: list[int], parts: list[int], tag: str) -> DataFrame:
+        row_hash = F.xxhash64(*[F.col(_q(c)) for c in df.columns if c != _BAND])
+        band = F.col(_BAND)
+        return df.withColumn(
+            _PART + tag,
+            (_pick(offsets[:-1], band) + F.pmod(row_hash, _pick(parts, band).cast("long"))).cast("int"),
+        )
+
+    # Rows with an empty range are dropped before the copy: Spark's sequence
+    # counts down when its start exceeds its end.
+    start_hi = _pick(first_hi, F.col(_BAND))
+    end_lo = _pick(last_lo, F.col(_BAND))
+    lo_c = (
+        with_part(lo_b, lo_off, lo_parts, "_lo")
+        .where(start_hi <= F.lit(hi_last))
+        .withColumn(_TARGET + "_hi", F.explode(F.sequence(start_hi, F.lit(hi_last))))
+        .drop(_BAND)
+    )
+    hi_c = (
+        with_part(hi_b, hi_off, hi_parts, "_hi")
+        .where(end_lo >= F.lit(0))
+        .withColumn(_TARGET + "_lo", F.explode(F.sequence(F.lit(0), end_lo)))
+        .drop(_BAND)
+    )
+    cond = (
+        (lo_c[_PART + "_lo"] == hi_c[_TARGET + "_lo"])
+        & (lo_c[_TARGET + "_hi"] == hi_c[_PART + "_hi"])
+        & condition
+    )
+    joined = lo_c.join(hi_c, cond, "inner")
+    return joined.drop(_PART + "_lo", _TARGET + "_hi", _PART + "_hi", _TARGET + "_lo")

@@ -44,6 +44,10 @@ class SkewOptions:
     ``max_split`` times).
     ``max_hot_keys``: upper bound on the broadcast list of hot keys.
     ``sample_hits``: expected sample hits of a key at the threshold.
+    ``theta_broadcast_rows``: a side of a join with no equality key is
+    broadcast when it holds at most this many rows (counted first); larger
+    sides are joined by range bands (:mod:`nogood.plans.bands`).
+    ``bands``: number of quantile bands for such joins.
     """
 
     enabled: bool = True
@@ -52,6 +56,8 @@ class SkewOptions:
     max_hot_keys: int = 10_000
     sample_hits: int = 64
     seed: int = 7
+    theta_broadcast_rows: int = 100_000
+    bands: int = 32
 
 
 def hot_keys(side: DataFrame, keys: list[str], opts: SkewOptions) -> DataFrame | None:

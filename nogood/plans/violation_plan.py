@@ -12,7 +12,10 @@ The plan is declarative; Catalyst picks the physical joins:
    chosen by Spark); hot keys are first split across tasks
    (:mod:`nogood.plans.skew`). A variable with no such link joins on its
    remaining predicates as a theta join, or as a product of filtered scans
-   when nothing links it at all.
+   when nothing links it at all. A theta join broadcasts the new side when
+   a count shows it small, and otherwise joins by range bands on one
+   ordering predicate (:mod:`nogood.plans.bands`), so pairs that cannot
+   match never meet.
 4. Every other predicate becomes a filter as soon as its variables are bound.
 
 Comparison is plain SQL comparison, so a NULL operand never makes a
@@ -29,7 +32,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nogood.plans import skew
+from nogood.plans import bands, skew
 from nogood.plans.rule import Const, Predicate, Ref, Rule, RuleValidationError
 
 # Rule operators and their Spark SQL spelling. Predicates are built as SQL
@@ -178,7 +181,7 @@ def build(
             plan = _equi_join(plan, sides[nxt], frames[nxt], nxt, eqs, residual, opts,
                               hot_key_cache if hot_key_cache is not None else {})
         elif residual is not None:
-            plan = plan.join(sides[nxt], F.expr(residual), "inner")
+            plan = _theta_join(plan, sides[nxt], nxt, others, residual, opts)
         else:
             plan = plan.crossJoin(sides[nxt])
         pending = [p for p in pending if p not in usable]
@@ -201,6 +204,30 @@ def _may_have_hot_keys(source: DataFrame, opts: skew.SkewOptions, cache: dict) -
     return cache[memo] > opts.hot_key_rows / 2
 
 
+_ORDERING = ("<", "<=", ">", ">=")
+
+
+def _theta_join(plan: DataFrame, side: DataFrame, variable: str, predicates: list[Predicate],
+                residual: str, opts: skew.SkewOptions) -> DataFrame:
+    cond = F.expr(residual)
+    if side.count() <= opts.theta_broadcast_rows:
+        # Counted just now, so the broadcast side has a proven size bound.
+        return plan.join(F.broadcast(side), cond, "inner")
+    for p in predicates:
+        if p.op not in _ORDERING or not (isinstance(p.left, Ref) and isinstance(p.right, Ref)):
+            continue
+        if variable not in p.variables() or len(p.variables()) != 2:
+            continue
+        mine, other, op = p.right, p.left, p.op
+        if p.left.variable == variable:
+            mine, other, op = p.left, p.right, {"<": ">", ">": "<", "<=": ">=", ">=": "<="}[p.op]
+        left_col, right_col = out_name(other.variable, other.column), out_name(mine.variable, mine.column)
+        if bands.comparable(plan.schema[left_col].dataType, side.schema[right_col].dataType):
+            return bands.band_join(plan, side, left_col, op, right_col, cond,
+                                   bands=opts.bands, max_split=opts.max_split)
+    return plan.join(side, cond, "inner")
+
+
 def _equi_join(plan: DataFrame, side: DataFrame, source: DataFrame, variable: str,
                eqs: list[Predicate], residual: str | None, opts: skew.SkewOptions,
                cache: dict) -> DataFrame:

@@ -1,0 +1,76 @@
+"""Range-banded theta joins give exactly the rows of the plain comparison."""
+
+import datetime
+import math
+from collections import Counter
+
+import pytest
+from pyspark.sql import Row
+
+from nogood.operators.violations import violations
+from nogood.plans.skew import SkewOptions
+
+PLAIN = SkewOptions(theta_broadcast_rows=10**9)
+BANDED = SkewOptions(theta_broadcast_rows=0, bands=8, max_split=4)
+
+
+def _value(v):
+    # NaN never equals itself in Python; compare it by name.
+    return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+
+def _rows(df):
+    return Counter(tuple(_value(v) for v in r) for r in df.collect())
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    # Made-up rows: one value held by a third of the rows, exact copies,
+    # NULLs, NaN, infinities and both zeros.
+    rows = [Row(a=0, x=float(i % 13), d=datetime.date(2024, 1, 1 + i % 20), t=f"k{i % 3}")
+            for i in range(120)]
+    rows += [Row(a=i % 17, x=float(i % 29) / 3, d=datetime.date(2024, 2, 1 + i % 27), t=f"k{i % 4}")
+             for i in range(200)]
+    rows += [Row(a=5, x=2.0, d=datetime.date(2024, 2, 3), t="k1")] * 12
+    rows += [Row(a=None, x=1.0, d=None, t="k0"), Row(a=3, x=None, d=datetime.date(2024, 1, 9), t=None)]
+    rows += [Row(a=7, x=float("nan"), d=datetime.date(2024, 1, 5), t="k2")] * 3
+    rows += [Row(a=8, x=float("inf"), d=datetime.date(2024, 1, 6), t="k3"),
+             Row(a=9, x=-0.0, d=datetime.date(2024, 1, 7), t="k0"),
+             Row(a=9, x=0.0, d=datetime.date(2024, 1, 7), t="k1"),
+             Row(a=-4, x=float("-inf"), d=datetime.date(2023, 12, 31), t="k2")]
+    return spark.createDataFrame(rows, "a int, x double, d date, t string")
+
+
+@pytest.mark.parametrize("rule", [
+    "¬(t0.r.a<t1.r.a^t0.r.t<>t1.r.t)",
+    "¬(t0.r.a<=t1.r.a^t0.r.x>t1.r.x)",
+    "¬(t0.r.a>t1.r.a^t0.r.x<=t1.r.x)",
+    "¬(t0.r.a>=t1.r.a^t0.r.x<=t1.r.x^t0.r.t<>t1.r.t)",
+    "¬(t0.r.x<t1.r.x^t0.r.a<t0.r.x)",
+    "¬(t0.r.x>=t1.r.x^t0.r.a<t1.r.a)",
+    "¬(t0.r.a<t1.r.x^t0.r.x>t1.r.a)",
+    "¬(t0.r.d<t1.r.d^t0.r.a>t1.r.a)",
+    "¬(t0.r.a<t1.r.a^t1.r.a<t2.r.a^t0.r.x>t2.r.x^t2.r.a<t2.r.x)",
+])
+def test_banded_matches_plain(spark, table, rule):
+    plain = violations(table, rule, skew_options=PLAIN)
+    banded = violations(table, rule, skew_options=BANDED)
+    assert "__nogood_target_hi" in banded._jdf.queryExecution().analyzed().toString()
+    expected = _rows(plain)
+    assert sum(expected.values()) > 0
+    assert _rows(banded) == expected
+
+
+def test_banded_plan_has_no_product(spark, table):
+    rule = "¬(t0.r.a<=t1.r.a^t0.r.x>t1.r.x)"
+    plan = violations(table, rule, skew_options=BANDED)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_all_equal_values_under_strict_order(spark):
+    # Every value equal: no pair satisfies <, and the single point band never
+    # meets itself.
+    df = spark.createDataFrame([Row(a=1, b=i) for i in range(50)], "a int, b int")
+    banded = violations(df, "¬(t0.r.a<t1.r.a)", skew_options=BANDED)
+    assert banded.count() == 0
+    assert violations(df, "¬(t0.r.a<=t1.r.a)", skew_options=BANDED).count() == 2500
