@@ -48,6 +48,9 @@ class SkewOptions:
     broadcast when it holds at most this many rows (counted first); larger
     sides are joined by range bands (:mod:`nogood.plans.bands`).
     ``bands``: number of quantile bands for such joins.
+    ``theta_pairs_per_task``: comparisons per task when a broadcast side is
+    joined without an equality key; the streamed side is dealt into tasks of
+    about this many comparisons once it makes ``theta_spread_pairs``.
     """
 
     enabled: bool = True
@@ -58,6 +61,8 @@ class SkewOptions:
     seed: int = 7
     theta_broadcast_rows: int = 100_000
     bands: int = 32
+    theta_pairs_per_task: int = 100_000_000
+    theta_spread_pairs: int = 10_000_000
 
 
 def hot_keys(side: DataFrame, keys: list[str], opts: SkewOptions) -> DataFrame | None:

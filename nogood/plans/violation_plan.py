@@ -27,6 +27,7 @@ satisfying assignment.
 
 from __future__ import annotations
 
+import math
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -183,7 +184,7 @@ def build(
         elif residual is not None:
             plan = _theta_join(plan, sides[nxt], nxt, others, residual, opts)
         else:
-            plan = plan.crossJoin(sides[nxt])
+            plan = _product(plan, sides[nxt], opts)
         pending = [p for p in pending if p not in usable]
         bound = scope
 
@@ -207,12 +208,39 @@ def _may_have_hot_keys(source: DataFrame, opts: skew.SkewOptions, cache: dict) -
 _ORDERING = ("<", "<=", ">", ">=")
 
 
+def _spread(plan: DataFrame, side_rows: int, opts: skew.SkewOptions) -> DataFrame:
+    """Deal the streamed side of a nested-loop join over enough tasks.
+
+    Each streamed row is compared with every broadcast row, so a task's work
+    is its row count times ``side_rows``, not its size in bytes: a small
+    table can hold hours of comparisons in one file split. The streamed side
+    is counted and dealt round-robin into tasks of about
+    ``theta_pairs_per_task`` comparisons, and at least two per core.
+    """
+    pairs = plan.count() * side_rows
+    if pairs < opts.theta_spread_pairs:
+        return plan
+    try:
+        cores = plan.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        cores = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return plan.repartition(max(math.ceil(pairs / opts.theta_pairs_per_task), 2 * cores))
+
+
+def _product(plan: DataFrame, side: DataFrame, opts: skew.SkewOptions) -> DataFrame:
+    side_rows = side.count()
+    if side_rows <= opts.theta_broadcast_rows:
+        return _spread(plan, side_rows, opts).crossJoin(F.broadcast(side))
+    return plan.crossJoin(side)
+
+
 def _theta_join(plan: DataFrame, side: DataFrame, variable: str, predicates: list[Predicate],
                 residual: str, opts: skew.SkewOptions) -> DataFrame:
     cond = F.expr(residual)
-    if side.count() <= opts.theta_broadcast_rows:
+    side_rows = side.count()
+    if side_rows <= opts.theta_broadcast_rows:
         # Counted just now, so the broadcast side has a proven size bound.
-        return plan.join(F.broadcast(side), cond, "inner")
+        return _spread(plan, side_rows, opts).join(F.broadcast(side), cond, "inner")
     for p in predicates:
         if p.op not in _ORDERING or not (isinstance(p.left, Ref) and isinstance(p.right, Ref)):
             continue

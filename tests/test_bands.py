@@ -74,3 +74,14 @@ def test_all_equal_values_under_strict_order(spark):
     banded = violations(df, "¬(t0.r.a<t1.r.a)", skew_options=BANDED)
     assert banded.count() == 0
     assert violations(df, "¬(t0.r.a<=t1.r.a)", skew_options=BANDED).count() == 2500
+
+
+def test_broadcast_theta_join_spreads_streamed_rows(spark, table):
+    # A tiny file split can hold many comparisons: once the pair count passes
+    # the threshold the streamed side is dealt over several tasks.
+    rule = "¬(t0.r.a<=t1.r.a^t0.r.x>t1.r.x)"
+    spread = violations(table.coalesce(1), rule,
+                        skew_options=SkewOptions(theta_spread_pairs=1, theta_pairs_per_task=1000))
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" in plan and "BroadcastNestedLoopJoin" in plan
+    assert _rows(spread) == _rows(violations(table, rule, skew_options=PLAIN))
