@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,55 @@ def hot_keys(side: DataFrame, keys: list[str], opts: SkewOptions) -> DataFrame |
     )
     # One top-k job: Spark keeps the largest counts per task and merges them.
     found = counts.orderBy(F.col("rows").desc()).limit(opts.max_hot_keys + 1).collect()
+    return _hot_frame(side, keys, [(tuple(r[k] for k in keys), r["rows"]) for r in found], opts)
+
+
+def hot_keys_many(side: DataFrame, key_sets: list[list[str]], opts: SkewOptions) -> list[DataFrame | None]:
+    """:func:`hot_keys` for several key sets of one table in one job.
+
+    The seeded sample is grouped by every key set at once (grouping sets),
+    so the table is scanned once however many keys its rules join on. Per
+    key set at most ``max_hot_keys + 1`` groups reach the driver.
+    """
+    if not opts.enabled or not key_sets:
+        return [None] * len(key_sets)
+    if len(key_sets) == 1:
+        return [hot_keys(side, key_sets[0], opts)]
+    cols = list(dict.fromkeys(k for ks in key_sets for k in ks))
+    fraction = min(1.0, opts.sample_hits / opts.hot_key_rows)
+    sampled = side.select(*[F.col(_q(c)) for c in cols])
+    if fraction < 1.0:
+        sampled = sampled.sample(withReplacement=False, fraction=fraction, seed=opts.seed)
+    # grouping_id() sets the bit of each column left out of the set, the
+    # first column being the most significant bit.
+    gids = [sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in ks) for ks in key_sets]
+    keep = F.lit(False)
+    for gid, ks in zip(gids, key_sets):
+        full = F.col(_GID) == F.lit(gid)
+        for k in ks:
+            full = full & F.col(_q(k)).isNotNull()
+        keep = keep | full
+    counts = (
+        sampled.groupingSets([[F.col(_q(k)) for k in ks] for ks in key_sets], *[F.col(_q(c)) for c in cols])
+        .agg((F.count(F.lit(1)) / F.lit(fraction)).alias(_ROWS), F.grouping_id().alias(_GID))
+        .where((F.col(_ROWS) > opts.hot_key_rows / 2) & keep)
+    )
+    rank = F.row_number().over(Window.partitionBy(_GID).orderBy(F.col(_ROWS).desc()))
+    found: dict[int, list] = {g: [] for g in gids}
+    for r in counts.withColumn(_RANK, rank).where(F.col(_RANK) <= opts.max_hot_keys + 1).collect():
+        found[r[_GID]].append(r)
+    return [
+        _hot_frame(side, ks, [(tuple(r[k] for k in ks), r[_ROWS]) for r in found[g]], opts)
+        for g, ks in zip(gids, key_sets)
+    ]
+
+
+_ROWS, _GID, _RANK = "__nogood_rows", "__nogood_gid", "__nogood_rank"
+
+
+def _hot_frame(side: DataFrame, keys: list[str], found: list[tuple[tuple, float]],
+               opts: SkewOptions) -> DataFrame | None:
+    """The hot-key DataFrame from ``(key values, estimated rows)`` pairs."""
     if not found or len(found) > opts.max_hot_keys:
         return None
     key_fields = [side.schema[k] for k in keys]
@@ -98,9 +147,8 @@ def hot_keys(side: DataFrame, keys: list[str], opts: SkewOptions) -> DataFrame |
         + [T.StructField(_G, T.IntegerType(), False)]
     )
     rows = [
-        tuple(r[k] for k in keys)
-        + (int(min(opts.max_split, max(2, -(-int(r["rows"]) // opts.hot_key_rows)))),)
-        for r in found
+        values + (int(min(opts.max_split, max(2, -(-int(n) // opts.hot_key_rows)))),)
+        for values, n in found
     ]
     return side.sparkSession.createDataFrame(rows, schema)
 

@@ -28,6 +28,7 @@ satisfying assignment.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -161,9 +162,52 @@ def build(
             return []
         return [f"({_q(out_name(u, row_id))} <> {_q(out_name(v, row_id))})" for u in sorted(bound)]
 
+    steps = join_order(rule)
+    plan = sides[steps[0].variable]
+    bound = {steps[0].variable}
+    for step in steps[1:]:
+        nxt, eqs, others = step.variable, step.equalities, step.others
+        residual = _conjunction([predicate_sql(p) for p in others] + distinct_rows(nxt, bound))
+        if eqs:
+            plan = _equi_join(plan, sides[nxt], frames[nxt], nxt, eqs, residual, opts,
+                              hot_key_cache if hot_key_cache is not None else {})
+        elif residual is not None:
+            plan = _theta_join(plan, sides[nxt], nxt, others, residual, opts)
+        else:
+            plan = _product(plan, sides[nxt], opts)
+        bound.add(nxt)
+
+    selected = [_q(out_name(v, c)) for v in variables for c in outputs[v]]
+    result = plan.selectExpr(*selected)
+    if label:
+        result = result.withColumn("rule", F.lit(rule.label()))
+    return result
+
+
+@dataclass(frozen=True)
+class JoinStep:
+    """One variable joined to those bound before it: on ``equalities``
+    (empty for the first variable and for theta joins), with ``others`` as
+    residual predicates."""
+
+    variable: str
+    equalities: list[Predicate]
+    others: list[Predicate]
+
+
+def join_order(rule: Rule) -> list[JoinStep]:
+    """The order in which :func:`build` joins the rule's variables.
+
+    It starts from a variable linked by an equality and then always takes
+    the variable with the most equalities to those already bound, so an
+    equi-join is preferred over a theta join and a theta join over a
+    product. The order depends on the rule alone, not on the data.
+    """
+    variables = rule.variables
+    pending = [p for p in rule.predicates if len(p.variables()) > 1]
     linked = {v for p in pending if _is_join_equality(p) for v in p.variables()}
     start = next((v for v in variables if v in linked), variables[0])
-    plan = sides[start]
+    steps = [JoinStep(start, [], [])]
     bound = {start}
     while len(bound) < len(variables):
         def links(v: str) -> int:
@@ -176,23 +220,56 @@ def build(
         scope = bound | {nxt}
         usable = [p for p in pending if p.variables() <= scope]
         eqs = [p for p in usable if _is_join_equality(p) and nxt in p.variables()]
-        others = [p for p in usable if p not in eqs]
-        residual = _conjunction([predicate_sql(p) for p in others] + distinct_rows(nxt, bound))
-        if eqs:
-            plan = _equi_join(plan, sides[nxt], frames[nxt], nxt, eqs, residual, opts,
-                              hot_key_cache if hot_key_cache is not None else {})
-        elif residual is not None:
-            plan = _theta_join(plan, sides[nxt], nxt, others, residual, opts)
-        else:
-            plan = _product(plan, sides[nxt], opts)
+        steps.append(JoinStep(nxt, eqs, [p for p in usable if p not in eqs]))
         pending = [p for p in pending if p not in usable]
         bound = scope
+    return steps
 
-    selected = [_q(out_name(v, c)) for v in variables for c in outputs[v]]
-    result = plan.selectExpr(*selected)
-    if label:
-        result = result.withColumn("rule", F.lit(rule.label()))
-    return result
+
+def _probe_keys(variable: str, eqs: list[Predicate]) -> tuple[list[str], list[str], list[str]]:
+    """Bound-side key, new-side key and source column names of an equi-join."""
+    left_keys, right_keys, source_keys = [], [], []
+    for p in eqs:
+        mine, other = (p.right, p.left) if p.right.variable == variable else (p.left, p.right)
+        left_keys.append(out_name(other.variable, other.column))
+        right_keys.append(out_name(mine.variable, mine.column))
+        source_keys.append(mine.column)
+    return left_keys, right_keys, source_keys
+
+
+def prefetch_hot_keys(
+    rules: list[Rule],
+    resolve: Callable[[str], DataFrame],
+    cache: dict,
+    skew_options: skew.SkewOptions | None = None,
+) -> None:
+    """Find the hot keys of every equi-join of ``rules`` up front, one job
+    per table, and keep them in ``cache`` for :func:`build`.
+
+    Many rules of a catalog join the same table on different keys; counted
+    one key at a time, each key would cost a scan of the table. Here all key
+    sets of a table are counted in one sampled grouping-sets aggregation.
+    """
+    opts = skew_options or skew.SkewOptions()
+    wanted: dict[int, tuple[DataFrame, list[tuple[str, ...]]]] = {}
+    for rule in rules:
+        for step in join_order(rule):
+            if not step.equalities:
+                continue
+            source = resolve(rule.table_of(step.variable))
+            keys = tuple(_probe_keys(step.variable, step.equalities)[2])
+            if (id(source), keys) in cache:
+                continue
+            entry = wanted.setdefault(id(source), (source, []))
+            if keys not in entry[1]:
+                entry[1].append(keys)
+    for source, key_sets in wanted.values():
+        if not _may_have_hot_keys(source, opts, cache):
+            found = [None] * len(key_sets)
+        else:
+            found = skew.hot_keys_many(source, [list(k) for k in key_sets], opts)
+        for keys, hot in zip(key_sets, found):
+            cache[(id(source), keys)] = hot
 
 
 def _may_have_hot_keys(source: DataFrame, opts: skew.SkewOptions, cache: dict) -> bool:
@@ -259,12 +336,7 @@ def _theta_join(plan: DataFrame, side: DataFrame, variable: str, predicates: lis
 def _equi_join(plan: DataFrame, side: DataFrame, source: DataFrame, variable: str,
                eqs: list[Predicate], residual: str | None, opts: skew.SkewOptions,
                cache: dict) -> DataFrame:
-    left_keys, right_keys, source_keys = [], [], []
-    for p in eqs:
-        mine, other = (p.right, p.left) if p.right.variable == variable else (p.left, p.right)
-        left_keys.append(out_name(other.variable, other.column))
-        right_keys.append(out_name(mine.variable, mine.column))
-        source_keys.append(mine.column)
+    left_keys, right_keys, source_keys = _probe_keys(variable, eqs)
     # Key counts on the whole source table bound those of the filtered side,
     # so one count per table and key serves every rule that joins on it.
     memo = (id(source), tuple(source_keys))

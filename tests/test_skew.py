@@ -34,3 +34,42 @@ def test_split_three_way_join(spark):
     plain = violations(df, rule, skew_options=SkewOptions(enabled=False))
     split = violations(df, rule, skew_options=SkewOptions(hot_key_rows=30, max_split=3, sample_hits=10_000))
     assert _rows(split) == _rows(plain)
+
+
+def _hot_rows(hot):
+    return None if hot is None else sorted(tuple(r) for r in hot.collect())
+
+
+def test_many_key_sets_in_one_job_match_one_at_a_time(spark):
+    # Made-up rows: hot keys on k alone, on (k, s), a NULL-laden key set, and
+    # a key set with no hot key at all.
+    from nogood.plans.skew import hot_keys, hot_keys_many
+
+    rows = [Row(k=1, s="a" if i % 3 else None, u=i) for i in range(90)]
+    rows += [Row(k=None, s="b", u=i) for i in range(50)]
+    rows += [Row(k=i % 6 + 2, s="c", u=i) for i in range(30)]
+    df = spark.createDataFrame(rows, "k int, s string, u int")
+    opts = SkewOptions(hot_key_rows=20, max_split=4, sample_hits=10_000)
+    key_sets = [["k"], ["k", "s"], ["s"], ["u"]]
+    together = [_hot_rows(h) for h in hot_keys_many(df, key_sets, opts)]
+    alone = [_hot_rows(hot_keys(df, ks, opts)) for ks in key_sets]
+    assert together == alone
+    assert together[0] is not None and together[3] is None
+
+
+def test_prefetched_hot_keys_give_the_same_violations(spark):
+    from nogood.plans import violation_plan
+    from nogood.plans.rule import Rule
+
+    rows = [Row(k=1, j=i % 2, a=i % 7) for i in range(200)] + [Row(k=2, j=0, a=i) for i in range(9)]
+    df = spark.createDataFrame(rows, "k int, j int, a int")
+    opts = SkewOptions(hot_key_rows=30, max_split=3, sample_hits=10_000)
+    texts = ["¬(t0.x.k==t1.x.k^t0.x.a<t1.x.a)", "¬(t0.x.k==t1.x.k^t0.x.j==t1.x.j^t0.x.a>t1.x.a)"]
+    rules = [Rule.parse(t) for t in texts]
+    cache: dict = {}
+    violation_plan.prefetch_hot_keys(rules, lambda name: df, cache, opts)
+    assert sum(1 for key in cache if isinstance(key[1], tuple) and key[0] == id(df)) == 2
+    for rule in rules:
+        fetched = violation_plan.build(rule, lambda name: df, skew_options=opts, hot_key_cache=cache)
+        plain = violation_plan.build(rule, lambda name: df, skew_options=SkewOptions(enabled=False))
+        assert _rows(fetched) == _rows(plain)
