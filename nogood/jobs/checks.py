@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nogood.operators.violations import check_rule
 from nogood.sources import csv as csv_source
 from nogood.sources.tables import Tables, parquet_tables, read_table
-from nogood.session import run_dir
+from nogood.session import checkpoint_dir, run_dir
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
@@ -117,8 +117,14 @@ def assignment_spans(timesheets: DataFrame) -> DataFrame:
 
 
 def check_interval_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per employee, project assignments whose week spans overlap."""
-    spans = assignment_spans(read_table(spark, data_dir, "timesheets"))
+    """Per employee, project assignments whose week spans overlap.
+
+    The spans are checkpointed to the session's checkpoint folder: the
+    hot-key count, its sample and the self-join then read the small span
+    table instead of each aggregating the timesheets again.
+    """
+    checkpoint_dir(spark)
+    spans = assignment_spans(read_table(spark, data_dir, "timesheets")).checkpoint()
     return check_rule(spark, OVERLAPPING_ASSIGNMENTS, Tables(spark, {"spans": spans}))
 
 
