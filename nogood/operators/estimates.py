@@ -66,6 +66,8 @@ def _degrees(probes: DataFrame, others: DataFrame, cond: Column, probe_id: str,
     Probes are broadcast only when their number is within the probe limit.
     """
     build = F.broadcast(probes) if broadcast else probes
+    if broadcast:
+        others = violation_plan.spread_streamed(others, probes.count())
     matched = others.join(build, cond, "inner").groupBy(probe_id).agg(
         F.count(F.lit(1)).alias("degree")
     )
@@ -92,7 +94,8 @@ def estimate_pairs(rule: Rule, df: DataFrame, opts: EstimateOptions = EstimateOp
     if n <= opts.max_probes:
         # Small enough for an exact count: the table side is bounded by the
         # probe limit, so it may be broadcast; no per-probe grouping needed.
-        exact = right.join(F.broadcast(left), cond, "inner").count()
+        streamed = violation_plan.spread_streamed(right, n, plan_rows=n)
+        exact = streamed.join(F.broadcast(left), cond, "inner").count()
         return spark.createDataFrame([(float(exact),)], "violations double")
     size, seed = min(n, opts.first_probes), opts.seed
     while True:
@@ -132,6 +135,8 @@ def estimate_involved_rows(rule: Rule, df: DataFrame, row_id: str,
         p_left, p_right, _ = _sides(rule, probes)
         f_left, f_right, cond = _sides(rule, df)
         hint = F.broadcast if taken <= opts.max_probes else (lambda d: d)
+        if taken <= opts.max_probes:
+            f_left, f_right = (violation_plan.spread_streamed(f, taken) for f in (f_left, f_right))
         as_first = f_right.join(hint(p_left), cond, "inner").select(
             F.col(violation_plan.out_name(a, row_id)).alias("rid")
         )

@@ -285,7 +285,8 @@ def _may_have_hot_keys(source: DataFrame, opts: skew.SkewOptions, cache: dict) -
 _ORDERING = ("<", "<=", ">", ">=")
 
 
-def _spread(plan: DataFrame, side_rows: int, opts: skew.SkewOptions) -> DataFrame:
+def spread_streamed(plan: DataFrame, side_rows: int, opts: skew.SkewOptions | None = None,
+                    plan_rows: int | None = None) -> DataFrame:
     """Deal the streamed side of a nested-loop join over enough tasks.
 
     Each streamed row is compared with every broadcast row, so a task's work
@@ -293,8 +294,10 @@ def _spread(plan: DataFrame, side_rows: int, opts: skew.SkewOptions) -> DataFram
     table can hold hours of comparisons in one file split. The streamed side
     is counted and dealt round-robin into tasks of about
     ``theta_pairs_per_task`` comparisons, and at least two per core.
+    ``plan_rows`` is the streamed row count when the caller knows it.
     """
-    pairs = plan.count() * side_rows
+    opts = opts or skew.SkewOptions()
+    pairs = (plan.count() if plan_rows is None else plan_rows) * side_rows
     if pairs < opts.theta_spread_pairs:
         return plan
     try:
@@ -307,7 +310,7 @@ def _spread(plan: DataFrame, side_rows: int, opts: skew.SkewOptions) -> DataFram
 def _product(plan: DataFrame, side: DataFrame, opts: skew.SkewOptions) -> DataFrame:
     side_rows = side.count()
     if side_rows <= opts.theta_broadcast_rows:
-        return _spread(plan, side_rows, opts).crossJoin(F.broadcast(side))
+        return spread_streamed(plan, side_rows, opts).crossJoin(F.broadcast(side))
     return plan.crossJoin(side)
 
 
@@ -317,7 +320,7 @@ def _theta_join(plan: DataFrame, side: DataFrame, variable: str, predicates: lis
     side_rows = side.count()
     if side_rows <= opts.theta_broadcast_rows:
         # Counted just now, so the broadcast side has a proven size bound.
-        return _spread(plan, side_rows, opts).join(F.broadcast(side), cond, "inner")
+        return spread_streamed(plan, side_rows, opts).join(F.broadcast(side), cond, "inner")
     for p in predicates:
         if p.op not in _ORDERING or not (isinstance(p.left, Ref) and isinstance(p.right, Ref)):
             continue
