@@ -50,7 +50,8 @@ class SkewOptions:
     ``bands``: number of quantile bands for such joins.
     ``theta_pairs_per_task``: comparisons per task when a broadcast side is
     joined without an equality key; the streamed side is dealt into tasks of
-    about this many comparisons once it makes ``theta_spread_pairs``.
+    about this many comparisons once it makes ``theta_spread_pairs``, in at
+    most ``theta_max_tasks`` tasks.
     """
 
     enabled: bool = True
@@ -63,6 +64,7 @@ class SkewOptions:
     bands: int = 32
     theta_pairs_per_task: int = 100_000_000
     theta_spread_pairs: int = 10_000_000
+    theta_max_tasks: int = 100_000
 
 
 def hot_keys(side: DataFrame, keys: list[str], opts: SkewOptions) -> DataFrame | None:

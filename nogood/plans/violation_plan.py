@@ -293,7 +293,8 @@ def spread_streamed(plan: DataFrame, side_rows: int, opts: skew.SkewOptions | No
     is its row count times ``side_rows``, not its size in bytes: a small
     table can hold hours of comparisons in one file split. The streamed side
     is counted and dealt round-robin into tasks of about
-    ``theta_pairs_per_task`` comparisons, and at least two per core.
+    ``theta_pairs_per_task`` comparisons, and at least two per core; past
+    ``theta_max_tasks`` tasks grow instead, so the scheduler is not flooded.
     ``plan_rows`` is the streamed row count when the caller knows it.
     """
     opts = opts or skew.SkewOptions()
@@ -304,7 +305,8 @@ def spread_streamed(plan: DataFrame, side_rows: int, opts: skew.SkewOptions | No
         cores = plan.sparkSession.sparkContext.defaultParallelism
     except Exception:
         cores = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return plan.repartition(max(math.ceil(pairs / opts.theta_pairs_per_task), 2 * cores))
+    tasks = max(math.ceil(pairs / opts.theta_pairs_per_task), 2 * cores)
+    return plan.repartition(min(tasks, max(opts.theta_max_tasks, 2 * cores)))
 
 
 def _product(plan: DataFrame, side: DataFrame, opts: skew.SkewOptions) -> DataFrame:

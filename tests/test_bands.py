@@ -85,3 +85,13 @@ def test_broadcast_theta_join_spreads_streamed_rows(spark, table):
     plan = spread._jdf.queryExecution().executedPlan().toString()
     assert "RoundRobinPartitioning" in plan and "BroadcastNestedLoopJoin" in plan
     assert _rows(spread) == _rows(violations(table, rule, skew_options=PLAIN))
+
+
+def test_spread_task_count_is_bounded(spark, table):
+    from nogood.plans.violation_plan import spread_streamed
+
+    opts = SkewOptions(theta_spread_pairs=1, theta_pairs_per_task=1, theta_max_tasks=20)
+    cores = spark.sparkContext.defaultParallelism
+    spread = spread_streamed(table, 10**6, opts)
+    assert spread.rdd.getNumPartitions() == max(20, 2 * cores)
+    assert _rows(spread) == _rows(table)
