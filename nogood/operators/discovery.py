@@ -13,7 +13,8 @@ at least one equality, built level by level from same-column predicates:
 A candidate is reported when it holds and no rule it contains holds, so the
 output is minimal. Every test is an aggregation, never a list of row pairs:
 keys count distinct ids per value; dependencies compare the minimum and
-maximum per group; order rules aggregate per (A, B) and compare each B value
+maximum per group (levels 1 and 2 each run as one grouping-sets
+aggregation, one scan of the table for all columns or column pairs); order rules aggregate per (A, B) and compare each B value
 with a running maximum (or minimum) of C over the smaller B values, so a
 window only ever sees one entry per distinct (A, B).
 """
@@ -57,24 +58,59 @@ def _broken(flag):
     return F.coalesce(F.max(flag), F.lit(False))
 
 
-def _per_lhs(df: DataFrame, row_id: str, a: str, others: list[str]) -> DataFrame:
-    """One pass per column A: is A a key, and which A -> B hold."""
-    groups = df.where(F.col(_q(a)).isNotNull()).groupBy(_q(a)).agg(
-        (F.min(row_id) != F.max(row_id)).alias("k"),
-        *[(F.min(_q(b)) != F.max(_q(b))).alias(f"f{i}") for i, b in enumerate(others)],
-    )
-    flags = groups.agg(_broken("k").alias("k"), *[_broken(f"f{i}").alias(f"f{i}") for i in range(len(others))])
-    names = [F.struct(F.lit(f"key|{a}").alias("name"), F.col("k").alias("broken"))] + [
-        F.struct(F.lit(f"fd|{a}|{b}").alias("name"), F.col(f"f{i}").alias("broken"))
-        for i, b in enumerate(others)
-    ]
-    return flags.select(F.explode(F.array(*names)).alias("x")).select("x.name", "x.broken")
+def _gid(cols: list[str], grouped: list[str]) -> int:
+    """``grouping_id()`` of a grouping set: a set bit per column left out,
+    the first column being the most significant bit."""
+    return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in grouped)
+
 
+def _set_flags(df: DataFrame, cols: list[str], sets: list[list[str]],
+               checks: list) -> dict[int, list[bool]]:
+    """Per grouping set, whether each check ever holds inside one group.
 
-def _pair_key(df: DataFrame, row_id: str, a: str, b: str) -> DataFrame:
-    groups = df.where(F.col(_q(a)).isNotNull() & F.col(_q(b)).isNotNull()).groupBy(_q(a), _q(b)).agg(
-        (F.min(row_id) != F.max(row_id)).alias("k"))
-    return groups.agg(_broken("k").alias("broken")).select(F.lit(f"pair|{a}|{b}").alias("name"), "broken")
+    ``checks`` are per-group boolean aggregates. All sets are grouped in one
+    aggregation (grouping sets), so the table is scanned once for all of
+    them; groups with a NULL in their own set's columns are left out. A set
+    with no groups at all gets ``False`` for every check.
+    """
+    names = [f"__check{i}" for i in range(len(checks))]
+    keep = F.lit(False)
+    for cols_of_set in sets:
+        full = F.col("__gid") == F.lit(_gid(cols, cols_of_set))
+        for c in cols_of_set:
+            full = full & F.col(_q(c)).isNotNull()
+        keep = keep | full
+    groups = df.groupingSets([[F.col(_q(c)) for c in s] for s in sets], *[F.col(_q(c)) for c in cols]).agg(
+        *[chk.alias(n) for chk, n in zip(checks, names)], F.grouping_id().alias("__gid")
+    )
+    flagged = groups.where(keep).groupBy("__gid").agg(*[_broken(n).alias(n) for n in names])
+    out = {_gid(cols, s): [False] * len(checks) for s in sets}
+    for r in flagged.collect():
+        out[r["__gid"]] = [bool(r[n]) for n in names]
+    return out
+
+
+def _level_one(df: DataFrame, row_id: str, cols: list[str]) -> dict[str, bool]:
+    """For every column A in one scan: is A a key, and which A -> B hold."""
+    checks = [F.min(row_id) != F.max(row_id)] + [F.min(_q(b)) != F.max(_q(b)) for b in cols]
+    flags = _set_flags(df, cols, [[a] for a in cols], checks)
+    out = {}
+    for a in cols:
+        got = flags[_gid(cols, [a])]
+        out[f"key|{a}"] = got[0]
+        for j, b in enumerate(cols):
+            if b != a:
+                out[f"fd|{a}|{b}"] = got[j + 1]
+    return out
+
+
+def _level_two(df: DataFrame, row_id: str, groups: list[str]) -> dict[str, bool]:
+    """For every pair of non-key columns (A, B) in one scan: is (A, B) a key."""
+    pairs = list(combinations(groups, 2))
+    if not pairs:
+        return {}
+    flags = _set_flags(df, groups, [[a, b] for a, b in pairs], [F.min(row_id) != F.max(row_id)])
+    return {f"pair|{a}|{b}": flags[_gid(groups, [a, b])][0] for a, b in pairs}
 
 
 def _orders(df: DataFrame, a: str, b: str, cs: list[str]) -> DataFrame:
@@ -113,13 +149,13 @@ def discover(df: DataFrame, table: str, row_id: str, columns: list[str] | None =
     ordered = {f.name for f in df.schema.fields if isinstance(f.dataType, ORDERED)}
     found: list[tuple[str, int, str]] = []
 
-    first = _flags([_per_lhs(df, row_id, a, [b for b in cols if b != a]) for a in cols])
+    first = _level_one(df, row_id, cols)
     keys = [a for a in cols if not first[f"key|{a}"]]
     found += [(_rule(table, [(a, "==")]), 1, "key") for a in keys]
     groups = [a for a in cols if a not in keys]
     fds = {(a, b) for a in groups for b in cols if b != a and not first[f"fd|{a}|{b}"]}
 
-    pairs = _flags([_pair_key(df, row_id, a, b) for a, b in combinations(groups, 2)])
+    pairs = _level_two(df, row_id, groups)
     for a, b in combinations(groups, 2):
         if not pairs[f"pair|{a}|{b}"]:
             found.append((_rule(table, [(a, "=="), (b, "==")]), 2, "composite_key"))
