@@ -226,15 +226,25 @@ def join_order(rule: Rule) -> list[JoinStep]:
     return steps
 
 
-def _probe_keys(variable: str, eqs: list[Predicate]) -> tuple[list[str], list[str], list[str]]:
-    """Bound-side key, new-side key and source column names of an equi-join."""
-    left_keys, right_keys, source_keys = [], [], []
+def _probe_keys(variable: str, eqs: list[Predicate]) -> tuple[list[str], list[str], list[str], list[str]]:
+    """Bound-side key, new-side key and source column names of an equi-join,
+    and the equalities left over as conditions.
+
+    An equality that repeats a key column of either side (``t0.a==t1.a ^
+    t0.a==t1.b``) is not a key of its own: it becomes a condition, so each
+    side's key columns stay distinct.
+    """
+    left_keys, right_keys, source_keys, repeated = [], [], [], []
     for p in eqs:
         mine, other = (p.right, p.left) if p.right.variable == variable else (p.left, p.right)
-        left_keys.append(out_name(other.variable, other.column))
-        right_keys.append(out_name(mine.variable, mine.column))
+        lk, rk = out_name(other.variable, other.column), out_name(mine.variable, mine.column)
+        if lk in left_keys or rk in right_keys:
+            repeated.append(f"({_q(lk)} = {_q(rk)})")
+            continue
+        left_keys.append(lk)
+        right_keys.append(rk)
         source_keys.append(mine.column)
-    return left_keys, right_keys, source_keys
+    return left_keys, right_keys, source_keys, repeated
 
 
 def prefetch_hot_keys(
@@ -341,7 +351,8 @@ def _theta_join(plan: DataFrame, side: DataFrame, variable: str, predicates: lis
 def _equi_join(plan: DataFrame, side: DataFrame, source: DataFrame, variable: str,
                eqs: list[Predicate], residual: str | None, opts: skew.SkewOptions,
                cache: dict) -> DataFrame:
-    left_keys, right_keys, source_keys = _probe_keys(variable, eqs)
+    left_keys, right_keys, source_keys, repeated = _probe_keys(variable, eqs)
+    residual = _conjunction(repeated + ([residual] if residual is not None else []))
     # Key counts on the whole source table bound those of the filtered side,
     # so one count per table and key serves every rule that joins on it.
     memo = (id(source), tuple(source_keys))

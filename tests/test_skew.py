@@ -73,3 +73,15 @@ def test_prefetched_hot_keys_give_the_same_violations(spark):
         fetched = violation_plan.build(rule, lambda name: df, skew_options=opts, hot_key_cache=cache)
         plain = violation_plan.build(rule, lambda name: df, skew_options=SkewOptions(enabled=False))
         assert _rows(fetched) == _rows(plain)
+
+
+def test_split_join_with_a_repeated_key_column(spark):
+    # Made-up rows: one column compared with two columns of the other row,
+    # under a hot key.
+    rows = [Row(k=1, j=1 if i % 3 else 2, a=i % 9) for i in range(150)] + [Row(k=2, j=2, a=i) for i in range(6)]
+    df = spark.createDataFrame(rows, "k int, j int, a int")
+    rule = "¬(t0.x.k==t1.x.k^t0.x.k==t1.x.j^t0.x.a<t1.x.a)"
+    plain = violations(df, rule, skew_options=SkewOptions(enabled=False))
+    split = violations(df, rule, skew_options=SkewOptions(hot_key_rows=30, max_split=3, sample_hits=10_000))
+    assert _rows(split) == _rows(plain)
+    assert sum(_rows(plain).values()) > 0
