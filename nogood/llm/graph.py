@@ -33,14 +33,15 @@ def components(pairs: DataFrame) -> DataFrame:
     edges = stage(
         pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    seen = None
     while True:
         both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionAll(
             edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
         edges = stage(_to_smallest(both, "v > u", False), "links")
         edges = stage(_to_smallest(edges.select(F.col("a").alias("u"), F.col("b").alias("v")), "true", True), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
+        # Done when every vertex has one link, to a vertex that has none itself.
+        ends = edges.select(F.col("a").alias("v")).unionAll(
+            edges.select(F.col("b").alias("v")).distinct()
+        )
+        if ends.groupBy("v").count().where("count > 1").isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        seen = now

@@ -35,8 +35,10 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """Pack documents with the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack(docs, ranks, {"<|endoftext|>": 50256}, END_TOKEN, size=SEQUENCE_TOKENS)
 
 
 def fuzzy_line_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +74,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2048."""
-    documents = read_table(spark, data_dir, "documents")
-    return packing.pack(documents, tokenizer_path(), END_TOKEN, size=SEQUENCE_TOKENS)
+    return pack_tokens(read_table(spark, data_dir, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,15 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nogood.llm.linking import similar_components
+from nogood.llm.linking import differing_bits, similar_components
 from nogood.session import stage
 
 SHINGLE = 9
 #: Finds 97 of 100 links at a similarity of 0.8, and all but one in 1,000 from 0.87.
 BANDS, ROWS = 7, 4
 SAMPLES = BANDS * ROWS
-#: Of the samples' lowest bits, so many differ at most in a pair worth comparing.
-DIFFERING_BITS = 12
+#: 64-bit words of the bitmap that a line's shingles are marked in.
+MARKS = 16
 
 
 def _shingles(units: Column) -> Column:
@@ -60,8 +60,23 @@ def _signatures(lines: DataFrame) -> DataFrame:
     keys = [draw.getrandbits(64) - (1 << 63) for _ in range(SAMPLES)]
     least = shingles.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(k))).alias(f"m{i}") for i, k in enumerate(keys)])
     bands = [F.xxhash64(F.lit(b), *[F.col(f"m{b * ROWS + r}") for r in range(ROWS)]) for b in range(BANDS)]
-    bits = sum((F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(1)), i) for i in range(SAMPLES)), F.lit(0))
-    return least.select("id", F.array(*bands).alias("bands"), F.array(bits).alias("sketch"))
+    return least.select("id", F.array(*bands).alias("bands"))
+
+
+def _marked(lines: DataFrame) -> DataFrame:
+    """Lines with a bitmap of their shingles and, last, the number of shingles.
+
+    Two bitmaps differ in no more bits than there are shingles in only one of
+    the lines.
+    """
+    units = F.encode("text", "UTF-16BE")
+    found = F.array_distinct(F.transform(_shingles(units), lambda s: _shingle_at(units, s)))
+    shingles = lines.select("id", F.explode(found).alias("h"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.expr("cast(shiftright(h, 8) & 63 as int)"))
+    word = F.expr(f"h & {MARKS - 1}")
+    marks = [F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(MARKS)]
+    sketch = shingles.groupBy("id").agg(*marks, F.count(F.lit(1)).alias("n"))
+    return lines.join(sketch.select("id", F.array(*[f"w{i}" for i in range(MARKS)], "n").alias("sketch")), "id")
 
 
 def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -73,7 +88,11 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = lines_of(docs, id_col, text_col)
 
     def load(ids: DataFrame) -> DataFrame:
-        return stage(lines.select("id", "text").join(ids, "id").dropDuplicates(["id"]), "candidate-lines")
+        found = stage(lines.select("id", "text").join(ids, "id").dropDuplicates(["id"]), "candidate-lines")
+        return stage(_marked(found), "marked-lines")
+
+    def plausible(a: Column, b: Column) -> Column:
+        return differing_bits(a, b, range(MARKS)) * (100 + percent) <= (a[MARKS] + b[MARKS]) * (100 - percent)
 
     def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         units = F.encode("text", "UTF-16BE")
@@ -86,7 +105,7 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pairs.where(100 * common >= percent * union).select("a", "b")
 
     signatures = stage(_signatures(lines), "line-signatures")
-    linked = similar_components(signatures, 1, DIFFERING_BITS, load, confirm)
+    linked = similar_components(signatures, load, plausible, confirm)
     places = lines.select("doc", "line", "id").join(linked, "id", "left").select(
         "doc", "line", F.coalesce("component", "id").alias("class_id")
     )

@@ -23,61 +23,54 @@ from nogood.session import stage
 CLOSEST = 8
 
 
-def _distance(a: str, b: str, longs: int) -> Column:
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(longs)), F.lit(0))
+def differing_bits(a: Column, b: Column, longs: range) -> Column:
+    """In how many bits two bitmaps, arrays of longs, differ."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in longs), F.lit(0))
 
 
 def similar_components(
     items: DataFrame,
-    sketch_longs: int,
-    most_distance: int,
     load: Callable[[DataFrame], DataFrame],
+    plausible: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """``id, component`` of all items that are linked to another one.
 
-    ``items`` has a distinct ``id``, its ``bands`` and a ``sketch``: a bitmap
-    as an array of ``sketch_longs`` numbers. Pairs whose bitmaps differ in
-    more than ``most_distance`` bits are too unlike to compare. ``load`` gets
-    candidate ids and returns what comparing them takes; ``confirm`` gets
-    pairs ``a, b`` and that table, and returns the pairs that are similar.
+    ``items`` has a distinct ``id`` and its ``bands``. ``load`` gets the ids
+    of candidates and returns what comparing them takes, with a column
+    ``sketch`` that is cheap to compare: ``plausible`` says whether two
+    sketches may belong to similar items. ``confirm`` gets pairs ``a, b`` and
+    the loaded table, and returns the pairs that are similar.
     """
     rows = items.select("id", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
     members = stage(rows.join(shared.select("band", "pivot"), "band"), "band-members")
-    sketches = stage(items.select("id", "sketch").join(members.select("id").distinct(), "id"), "sketches")
-    content = load(sketches.select("id"))
+    content = load(members.select("id").distinct())
 
-    def sketched(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"s{side}")), side)
-        return pairs.where(_distance("sa", "sb", sketch_longs) <= most_distance).select("a", "b")
+    def sketch_of(side: str) -> DataFrame:
+        return content.select(F.col("id").alias(side), F.col("sketch").alias(f"s{side}"))
 
+    alike = plausible(F.col("sa"), F.col("sb"))
     star = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    tried = stage(sketched(star), "pairs")
+    tried = stage(star.join(sketch_of("a"), "a").join(sketch_of("b"), "b").where(alike).select("a", "b"), "pairs")
     links = stage(confirm(tried, content), "links")
     for most in (CLOSEST, None):
         labels = components(links)
-        known = (
-            members.join(labels, "id", "left").join(sketches, "id")
-            .select("band", "pivot", "id", "sketch", F.coalesce("component", "id").alias("label"))
-        )
         home = labels.select(F.col("id").alias("pivot"), F.col("component").alias("home"))
         known = stage(
-            known.join(home, "pivot", "left").withColumn("home", F.coalesce("home", "pivot")), "labelled-members"
-        )
-        apart = known.where("label <> home").select(
-            "band", F.col("id").alias("a"), F.col("label").alias("la"), F.col("sketch").alias("sa")
+            members.join(labels, "id", "left").join(home, "pivot", "left").select(
+                "band", "id", F.coalesce("component", "id").alias("label"), F.coalesce("home", "pivot").alias("home")
+            ),
+            "labelled-members",
         )
-        others = known.select(
-            "band", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("sb"),
-            (F.col("label") == F.col("home")).alias("settled"),
+        apart = known.where("label <> home").select("band", F.col("id").alias("a"), F.col("label").alias("la"))
+        others = known.join(apart.select("band").distinct(), "band", "left_semi").select(
+            "band", F.col("id").alias("b"), F.col("label").alias("lb"), (F.col("label") == F.col("home")).alias("settled")
         )
-        distance = _distance("sa", "sb", sketch_longs)
         pairs = (
-            apart.join(others, "band")
-            .where((F.col("la") != F.col("lb")) & (F.col("settled") | (F.col("a") < F.col("b"))) & (distance <= most_distance))
-            .select("a", "b", distance.alias("distance")).distinct()
+            apart.join(sketch_of("a"), "a").join(others.join(sketch_of("b"), "b"), "band")
+            .where((F.col("la") != F.col("lb")) & (F.col("settled") | (F.col("a") < F.col("b"))) & alike)
+            .select("a", "b", differing_bits(F.col("sa"), F.col("sb"), range(4)).alias("distance")).distinct()
             .join(tried.select("a", "b"), ["a", "b"], "left_anti")
             .join(tried.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
         )

@@ -5,7 +5,10 @@ two ways: groups of samples are bands, and documents that share a band are
 candidates; all samples together are folded into an odd sketch, a bitmap in
 which each sample flips one bit. The number of bits in which two sketches
 differ estimates high similarities well, so unlikely candidates go before
-their texts are fetched. Every link is then confirmed on the full sets.
+their texts are compared. A second bitmap, in which each shingle of the set
+flips a bit, gives a lower bound on how many shingles two sets do not share,
+which rules out more pairs and never a link. Every link is then confirmed on
+the full sets.
 
 Documents with equal sets are compared once. Words are separated by ASCII
 white space, A-Z lower-cased. A text with fewer words than a shingle is one
@@ -19,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nogood.llm.linking import similar_components
+from nogood.llm.linking import differing_bits, similar_components
 from nogood.llm.words import SPACES, mix, shingle_set, slices, word_hashes
 from nogood.session import stage
 
@@ -30,6 +33,7 @@ from nogood.session import stage
 BANDS, ROWS = 30, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
+SET_BITS = 1024
 #: Members compared with one anchor in one task.
 MEMBERS = 500
 
@@ -52,12 +56,12 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """One bitmap per row of ``samples``, as 64-bit numbers."""
-    n = len(samples)
-    bit = mix(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    flips = np.bincount((bit.astype(np.int64) + SKETCH_BITS * np.arange(n)[:, None]).ravel(), minlength=n * SKETCH_BITS)
-    return np.packbits((flips & 1).astype(bool)).view(np.int64).reshape(n, -1)
+def odd_sketches(rows: list[np.ndarray], bits: int) -> np.ndarray:
+    """One bitmap for each array of values, as 64-bit numbers."""
+    sizes = [len(r) for r in rows]
+    at = np.concatenate(rows) % np.uint64(bits)
+    flips = np.bincount(at.astype(np.int64) + bits * np.repeat(np.arange(len(rows)), sizes), minlength=len(rows) * bits)
+    return np.packbits((flips & 1).astype(bool)).view(np.int64).reshape(len(rows), -1)
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
@@ -96,7 +100,11 @@ def near_duplicates(
                     "d1": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
                     "d2": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                     "bands": list(band_keys(samples)),
-                    "sketch": list(odd_sketches(samples)),
+                    "sketch": list(np.hstack([
+                        odd_sketches(list(mix(samples + np.arange(SAMPLES, dtype=np.uint64))), SKETCH_BITS),
+                        odd_sketches(sets, SET_BITS),
+                        [[len(s)] for s in sets],
+                    ])),
                 })
 
     columns = "id long, n long, d1 long, d2 long, bands array<long>, sketch array<long>"
@@ -106,12 +114,21 @@ def near_duplicates(
     items = described.join(firsts.select(F.col("first").alias("id")).distinct(), "id").dropDuplicates(["id"])
 
     def load(ids: DataFrame) -> DataFrame:
-        return stage(source.join(ids, "id").dropDuplicates(["id"]), "candidate-texts")
+        sketches = items.select("id", "sketch").join(ids, "id")
+        return stage(source.join(sketches, "id").dropDuplicates(["id"]), "candidate-texts")
+
+    def plausible(a: Column, b: Column) -> Column:
+        samples, shingles = SKETCH_BITS // 64, SET_BITS // 64
+        unshared = differing_bits(a, b, range(samples, samples + shingles))
+        sizes = a[samples + shingles] + b[samples + shingles]
+        return (differing_bits(a, b, range(samples)) <= most_differing_bits(percent)) & (
+            unshared * (100 + percent) <= sizes * (100 - percent)
+        )
 
     def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return confirmed(pairs, texts, shingle, percent)
 
-    linked = similar_components(items, SKETCH_BITS // 64, most_differing_bits(percent), load, confirm)
+    linked = similar_components(items.select("id", "bands", "sketch"), load, plausible, confirm)
     classes = firsts.join(linked.withColumnRenamed("id", "first"), "first", "left").select(
         *same_set, F.coalesce("component", "first").alias("component")
     )
@@ -153,7 +170,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
                 yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return (
-        anchors.unionAll(others).join(texts, "id")
+        anchors.unionAll(others).join(texts.select("id", "text"), "id")
         .repartition("a", "part").sortWithinPartitions("a", "part", "rank")
         .select("a", "id", "rank", "text").mapInPandas(compare, "a long, b long")
     )

@@ -14,8 +14,7 @@ with the partition. A null or empty text is just its end token.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 import zlib
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -40,61 +39,27 @@ PIECES = """id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 class Encoder:
-    """Token ids of texts, with the ids of common chunks remembered.
+    """Token ids of texts, by a byte-level BPE vocabulary in tiktoken's format."""
 
-    A chunk is a word with the single space or line break before it. The
-    tokenizer never joins characters across such a place, so chunks can be
-    encoded one by one. Texts with longer runs of white space, or with a
-    special token's own string, are encoded whole.
-    """
+    # How texts are split before merging; possessive, so that no match is tried twice.
+    PATTERN = (
+        r"'(?:[smdt]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+    )
+
+    def __init__(self, path: str, special: dict[str, int]):
+        from tiktoken import Encoding
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = Encoding("corpus", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        size = max([*ranks.values(), *special.values()]) + 1
+        self.ends, self.begins = np.zeros(size, bool), np.zeros(size, bool)
+        for token, rank in ranks.items():
+            self.ends[rank] = token.endswith((b".", b"!", b"?", b"\n"))
+            self.begins[rank] = token.startswith((b" ", b"\n"))
 
-    REMEMBERED = 400_000
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s\s", "\0", r"[^\S \n]", *map(re.escape, special)]))
-        size = self.tokenizer.get_vocab_size()
-        names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
-        self.ends = np.array([n.endswith((".", "!", "?", "Ċ")) for n in names])
-        self.begins = np.array([n.startswith(("Ġ", "Ċ")) for n in names])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat = np.empty(0, np.uint32)
-        self.bounds = np.zeros(1, np.int64)
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """The ids of each text."""
-        if len(self.known) > self.REMEMBERED:
-            self._forget()
-        texts = [t or "" for t in texts]
-        chunked = [
-            None if self.whole.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts
-        ]
-        new = list({c for chunks in chunked if chunks for c in chunks if c not in self.known})
-        if new:
-            ids = self._encode(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.uint32)])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in ids])])
-        found = []
-        for text, chunks in zip(texts, chunked):
-            if chunks is None:
-                found.append(np.array(self._encode([text])[0], np.uint32))
-                continue
-            at = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
-            sizes = self.bounds[at + 1] - self.bounds[at]
-            shift = self.bounds[at] - np.cumsum(sizes) + sizes
-            found.append(self.flat[np.repeat(shift, sizes) + np.arange(sizes.sum())])
-        return found
+    def encode(self, text: str | None) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text or "", allowed_special="all")
 
 
 def cut_points(ids: np.ndarray, doc_ends: np.ndarray, encoder: Encoder, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +109,8 @@ def best_cuts(points: Sequence[int], penalties: Sequence[int], size: int) -> lis
 
 def pack(
     docs: DataFrame,
-    tokenizer_path: str,
+    vocabulary: str,
+    special: dict[str, int],
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -155,11 +121,13 @@ def pack(
     ``start`` and ``length`` place the piece among its document's
     ``doc_tokens`` ids (``end_id`` closes each document), ``sequence_id`` and
     ``offset`` in the packed sequences, and ``ids_crc32`` is the CRC-32 of its
-    ids as little-endian 32-bit numbers.
+    ids as little-endian 32-bit numbers. ``vocabulary`` is the path of a rank
+    file and ``special`` has the ids of special tokens, whose strings are
+    recognised in texts.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer_path)
+        encoder = Encoder(vocabulary, special)
         number = TaskContext.get().partitionId() << 32
         waiting: list[tuple[int, int, np.ndarray]] = []  # id, tokens already packed, the rest
 
@@ -189,8 +157,8 @@ def pack(
         for batch in batches:
             for part in slices(batch["text"].tolist()):
                 rows = batch.iloc[part]
-                for doc, own in zip(rows["id"], encoder.encode(rows["text"].tolist())):
-                    waiting.append((doc, 0, np.append(own, np.uint32(end_id))))
+                for doc, text in zip(rows["id"], rows["text"]):
+                    waiting.append((doc, 0, np.append(encoder.encode(text), np.uint32(end_id))))
                 if sum(len(w[2]) for w in waiting) > STRETCH:
                     yield flush(last=False)
         if waiting:

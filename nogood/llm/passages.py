@@ -1,0 +1,233 @@
+"""Fuzzy passages that repeat across documents, by collinear chaining.
+
+Seeds are hashes of short runs of words, thinned out to the smallest in each
+window, so that equal stretches choose equal seeds. A seed found in several
+documents belongs to the one with the smallest id, and the others are
+compared with that owner only: a passage that a third of all documents share
+gives one match per seed and document, not one per pair.
+
+The matches of a document with one owner are chained in text order. A chain
+gains the words its seeds cover and pays for gaps; the best predecessor of
+each run of matches comes from a Fenwick tree over the owner's positions.
+Each chain is then aligned: its ends are extended word by word while that
+pays, and the share of equal words is measured along it.
+
+Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
+Null and short texts have no passages; repeats inside one document are not
+looked for. Ids are taken as unique.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nogood.llm.words import PUNCTUATION, mix, slices, word_hashes
+from nogood.session import stage
+
+#: Words in a seed, and seeds in a window of which one is kept. Any equal
+#: stretch of SEED + WINDOW - 1 words has a seed in common.
+SEED, WINDOW = 6, 8
+#: Gain lost for each word skipped between two matches.
+GAP_COST = 0.25
+#: Least gain of a chain, and words beyond its ends that alignment may add.
+LEAST_GAIN, MARGIN = 16, 48
+
+
+def seeds(words: np.ndarray) -> np.ndarray:
+    """Positions of the smallest run of SEED words in each window."""
+    n = len(words) - SEED + 1
+    if n < 1:
+        return np.empty(0, np.int64)
+    runs = run_hashes(words)
+    if n <= WINDOW:
+        return np.array([int(np.argmin(runs))])
+    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+
+
+def run_hashes(words: np.ndarray) -> np.ndarray:
+    runs = np.zeros(len(words) - SEED + 1, np.uint64)
+    for i in range(SEED):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(runs)]
+    return mix(runs)
+
+
+class Fenwick:
+    """Largest value, with its owner, among positions up to a given one."""
+
+    def __init__(self, size: int):
+        self.best = [(float("-inf"), -1)] * (size + 1)
+
+    def put(self, at: int, value: tuple[float, int]) -> None:
+        at += 1
+        while at < len(self.best):
+            self.best[at] = max(self.best[at], value)
+            at += at & -at
+
+    def up_to(self, at: int) -> tuple[float, int]:
+        best = (float("-inf"), -1)
+        while at > 0:
+            best = max(best, self.best[at])
+            at -= at & -at
+        return best
+
+
+def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Chains of matches as (start, end, start there, end there), best first.
+
+    Matches on one diagonal that follow each other closely are one run.
+    """
+    order = np.lexsort((here, here - there))
+    here, there = here[order], there[order]
+    cut = np.flatnonzero((np.diff(here - there) != 0) | (np.diff(here) > SEED + WINDOW)) + 1
+    first, last = np.append(0, cut), np.append(cut, len(here)) - 1
+    runs = sorted(zip(here[first].tolist(), (here[last] + SEED).tolist(), there[first].tolist(), (there[last] + SEED).tolist()))
+    found = []
+    while runs:
+        ranks = {e: i for i, e in enumerate(sorted({r[3] for r in runs}))}
+        ends, tree = sorted(ranks), Fenwick(len(ranks))
+        waiting = sorted(range(len(runs)), key=lambda i: runs[i][1])
+        gain, back, k = [0.0] * len(runs), [-1] * len(runs), 0
+        for i, (a, b, c, d) in enumerate(runs):
+            while k < len(waiting) and runs[waiting[k]][1] <= a:
+                j = waiting[k]
+                tree.put(ranks[runs[j][3]], (gain[j] + GAP_COST * (runs[j][1] + runs[j][3]), j))
+                k += 1
+            before, j = tree.up_to(int(np.searchsorted(ends, c, "right")))
+            before -= GAP_COST * (a + c)
+            gain[i], back[i] = (b - a) + max(before, 0.0), j if before > 0 else -1
+        i = max(range(len(runs)), key=gain.__getitem__)
+        if gain[i] < LEAST_GAIN:
+            break
+        path = [i]
+        while back[path[-1]] >= 0:
+            path.append(back[path[-1]])
+        start, end = runs[path[-1]], runs[i]
+        found.append((start[0], end[1], start[2], end[3]))
+        # What lies inside the chain is told; runs elsewhere may form another.
+        runs = [r for r in runs if r[1] <= start[0] or r[0] >= end[1]]
+    return found
+
+
+def align(a: np.ndarray, b: np.ndarray, core: tuple[int, int, int, int]) -> tuple[int, int, int, int, float]:
+    """Extend a chain over the words around it, and measure the share of equal words."""
+
+    def reach(x: np.ndarray, y: np.ndarray) -> int:
+        n = min(len(x), len(y))
+        score = np.cumsum(np.where(x[:n] == y[:n], 1, -3))
+        return int(score.argmax()) + 1 if n and score.max() > 0 else 0
+
+    s, e, t, f = core
+    left, right = reach(a[:s][::-1], b[:t][::-1]), reach(a[e:], b[f:])
+    s, t, e, f = s - left, t - left, e + right, f + right
+    x, y = a[s:e], b[t:f]
+    # Longest common subsequence, one row of the table at a time.
+    row = np.zeros(len(y) + 1, np.int32)
+    if len(x) == len(y) and (x == y).mean() > 0.8:
+        common = int((x == y).sum())
+    else:
+        for word in x:
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (y == word)))
+        common = int(row[-1])
+    return s, e, t, f, common / max(len(x), len(y))
+
+
+def shared_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 40, identity: float = 0.7
+) -> DataFrame:
+    """``doc_id, start, length, source_id, source_start, source_length, identity``.
+
+    One row per passage of at least ``least_words`` words that is found, with
+    at least ``identity`` of its words, in a document with a smaller id.
+    Positions count words from 0.
+    """
+    source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("text is not null")
+
+    def find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in slices(batch["text"].tolist()):
+                words, bounds = word_hashes(batch["text"].iloc[part].tolist(), PUNCTUATION)
+                places = [seeds(words[a:b]) for a, b in zip(bounds, bounds[1:])]
+                runs = run_hashes(np.append(words, np.zeros(SEED, np.uint64)))
+                at = np.concatenate([p + a for p, a in zip(places, bounds)])
+                yield pd.DataFrame({
+                    "seed": runs[at].view(np.int64),
+                    "doc": np.repeat(batch["doc"].iloc[part].to_numpy(), [len(p) for p in places]),
+                    "at": np.concatenate(places).astype(np.int32),
+                })
+
+    found = source.mapInPandas(find_seeds, "seed long, doc long, at int")
+    owners = found.groupBy("seed").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
+    owners = stage(owners.where("owner < last").select("seed", "owner"), "seed-owners")
+    shared = stage(found.join(owners, "seed"), "shared-seeds")
+    homes = shared.where("doc = owner").groupBy("seed").agg(F.min("at").alias("there"))
+    matches = shared.where("doc <> owner").join(stage(homes, "seed-homes"), "seed").select("doc", "owner", "at", "there")
+
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["doc", "start", "end", "owner", "there", "till"]
+
+        def of(rows: pd.DataFrame) -> pd.DataFrame:
+            doc, owner, at, there = (rows[c].to_numpy() for c in ("doc", "owner", "at", "there"))
+            edges = np.flatnonzero((np.diff(doc) != 0) | (np.diff(owner) != 0)) + 1
+            out = []
+            for a, b in zip(np.append(0, edges), np.append(edges, len(rows))):
+                if b - a > 1:
+                    out += [(doc[a], s, e, owner[a], t, f) for s, e, t, f in chains(at[a:b].astype(int), there[a:b].astype(int))]
+            return pd.DataFrame(out, columns=columns)
+
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            whole = rows["doc"].to_numpy() != rows["doc"].iloc[-1] if len(rows) else []
+            yield of(rows[whole])
+            rest = rows[~whole] if len(rows) else None
+        if rest is not None:
+            yield of(rest)
+
+    chained = stage(
+        matches.repartition("doc").sortWithinPartitions("doc", "owner").mapInPandas(
+            chain, "doc long, start int, end int, owner long, there int, till int"
+        ),
+        "chains",
+    )
+
+    def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in slices(batch["text"].tolist()):
+                words, bounds = word_hashes(batch["text"].iloc[part].tolist(), PUNCTUATION)
+                short = words.astype(np.uint16)
+                yield batch.iloc[part][["doc"]].assign(prints=[short[a:b].tobytes() for a, b in zip(bounds, bounds[1:])])
+
+    needed = chained.select("doc").unionAll(chained.select(F.col("owner").alias("doc"))).distinct()
+    prints = stage(
+        source.mapInPandas(fingerprints, "doc long, prints binary").join(needed, "doc", "left_semi"), "word-prints"
+    )
+
+    def around(start: str, end: str) -> tuple:
+        begin = F.greatest(F.col(start) - MARGIN, F.lit(0))
+        return begin, F.substring("prints", 2 * begin + 1, 2 * (F.col(end) + MARGIN - begin))
+
+    begin, cut = around("start", "end")
+    both = chained.join(prints, "doc").withColumns({"a0": begin, "a": cut}).drop("prints")
+    begin, cut = around("there", "till")
+    both = both.join(prints.withColumnRenamed("doc", "owner"), "owner").withColumns({"b0": begin, "b": cut}).drop("prints")
+
+    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for r in batch.itertuples(index=False):
+                core = (r.start - r.a0, r.end - r.a0, r.there - r.b0, r.till - r.b0)
+                s, e, t, f, same = align(np.frombuffer(r.a, np.uint16), np.frombuffer(r.b, np.uint16), core)
+                out.append((r.doc, r.a0 + s, e - s, r.owner, r.b0 + t, f - t, same))
+            yield pd.DataFrame(out, columns=["doc", "start", "length", "source_id", "source_start", "source_length", "identity"])
+
+    result = both.select("doc", "start", "end", "owner", "there", "till", "a0", "a", "b0", "b").mapInPandas(
+        aligned,
+        "doc long, start int, length int, source_id long, source_start int, source_length int, identity double",
+    )
+    return result.where((F.col("length") >= least_words) & (F.col("identity") >= identity)).withColumnRenamed("doc", id_col)
