@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.llm import exact_dedup, jobs, language_id, near_dedup, packing, phrase_index
+from nogood.llm import exact_dedup, jobs, language_id, near_dedup, phrase_index
 from nogood.session import stage
 from nogood.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay the documents' tokens out in training sequences."""
-    return packing.pack(docs, jobs.tokenizer_path(), jobs.END_TOKEN, size=jobs.SEQUENCE_TOKENS)
+    return jobs.pack_tokens(docs)
 
 
 STAGES = [
