@@ -158,16 +158,17 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
         table, roots = model.tables() if model.languages else (None, None)
         for batch in batches:
             for part in slices(batch["text"].tolist(), 1 << 21):
-                out = batch.iloc[part][["id"]].assign(lang_pred=UNKNOWN, score=0.0)
+                ids = batch["id"].iloc[part].to_numpy()
+                names, scores = np.full(len(ids), UNKNOWN, object), np.zeros(len(ids))
                 texts = batch["text"].iloc[part].tolist()
                 known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if model.languages else []
                 if known:
                     bits = model.phrases([texts[i] for i in known], table, roots) * model.bits
                     best = bits.argmin(axis=1)
                     two = np.sort(np.column_stack([bits, bits.max(axis=1)]), axis=1)[:, :2]
-                    out.iloc[known, 1] = np.array(model.languages, object)[best]
-                    out.iloc[known, 2] = 1 - two[:, 0] / two[:, 1]
-                yield out
+                    names[known] = np.array(model.languages, object)[best]
+                    scores[known] = 1 - two[:, 0] / two[:, 1]
+                yield pd.DataFrame({"id": ids, "lang_pred": pd.Series(names, dtype=object), "score": scores})
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return source.mapInPandas(run, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)

@@ -118,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                     counts[toxic].update(kinds(fold(text)))
             keys = list(counts[1])  # what no toxic text has is no candidate
             keys += [k for k in counts[0] if k not in counts[1]]
-            yield pd.DataFrame({"entry": keys, "bad": [counts[1][k] for k in keys], "good": [counts[0][k] for k in keys]})
+            yield pd.DataFrame({"entry": pd.Series(keys, dtype=object), "bad": [counts[1][k] for k in keys], "good": [counts[0][k] for k in keys]})
 
         return (
             sample.mapInPandas(run, "entry string, bad long, good long")
