@@ -80,7 +80,7 @@ class Model:
         self.languages = sorted(samples)
         texts = [_letters(samples[x])[:SAMPLE_BYTES] for x in self.languages]
         self.symbol = np.zeros(256, np.int64)  # 0: a byte that no sample has
-        known = np.unique(np.concatenate(texts))
+        known = np.unique(np.concatenate([np.empty(0, np.uint8), *texts]))
         self.symbol[known] = np.arange(1, len(known) + 1)
         self.pad = len(known) + 1
         self.width = len(known) + 2

@@ -39,6 +39,10 @@ def _shingle_at(units: Column, start: Column) -> Column:
     return F.xxhash64(F.substring(units, start, F.lit(2 * SHINGLE)))
 
 
+def _shingle_set(units: Column) -> Column:
+    return F.array_distinct(F.transform(_shingles(units), lambda start: _shingle_at(units, start)))
+
+
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc, line, text, id``: every line that is not blank, with a hash of its text as id."""
     return (
@@ -69,9 +73,7 @@ def _marked(lines: DataFrame) -> DataFrame:
     Two bitmaps differ in no more bits than there are shingles in only one of
     the lines.
     """
-    units = F.encode("text", "UTF-16BE")
-    found = F.array_distinct(F.transform(_shingles(units), lambda s: _shingle_at(units, s)))
-    shingles = lines.select("id", F.explode(found).alias("h"))
+    shingles = lines.select("id", F.explode(_shingle_set(F.col("units"))).alias("h"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.expr("cast(shiftright(h, 8) & 63 as int)"))
     word = F.expr(f"h & {MARKS - 1}")
     marks = [F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(MARKS)]
@@ -88,16 +90,16 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = lines_of(docs, id_col, text_col)
 
     def load(ids: DataFrame) -> DataFrame:
-        found = stage(lines.select("id", "text").join(ids, "id").dropDuplicates(["id"]), "candidate-lines")
-        return stage(_marked(found), "marked-lines")
+        found = lines.select("id", "text").join(ids, "id").dropDuplicates(["id"])
+        # Encoded once here: inside a lambda it would be done again for each shingle.
+        encoded = stage(found.select("id", F.encode("text", "UTF-16BE").alias("units")), "candidate-lines")
+        return stage(_marked(encoded), "marked-lines")
 
     def plausible(a: Column, b: Column) -> Column:
         return differing_bits(a, b, range(MARKS)) * (100 + percent) <= (a[MARKS] + b[MARKS]) * (100 - percent)
 
     def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        units = F.encode("text", "UTF-16BE")
-        starts = F.transform(_shingles(units), lambda s: _shingle_at(units, s))
-        sets = texts.select("id", F.array_distinct(starts).alias("set"))
+        sets = texts.select("id", _shingle_set(F.col("units")).alias("set"))
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}")), side)
         common = F.size(F.array_intersect("set_a", "set_b"))
