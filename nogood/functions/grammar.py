@@ -36,10 +36,12 @@ REFERENCE = (
     rf"({VARIABLE}){WS}*\.{WS}*({SEGMENT}){WS}*\.{WS}*({SEGMENT})"
     rf"(?:{WS}*\.{WS}*({SEGMENT}))?"
 )
+# The very end of the text. A dollar sign also matches before a final line separator.
+END = r"(?![\s\S])"
 # One predicate, anchored: reference, operator, reference.
-PREDICATE = rf"^{WS}*{REFERENCE}{WS}*{OPERATOR}{WS}*{REFERENCE}{WS}*$"
+PREDICATE = rf"^{WS}*{REFERENCE}{WS}*{OPERATOR}{WS}*{REFERENCE}{WS}*{END}"
 # The whole rule, anchored; group 1 is the predicate list.
-RULE = rf"(?s)^{WS}*¬{WS}*\((.*)\){WS}*$"
+RULE = rf"(?s)^{WS}*¬{WS}*\((.*)\){WS}*{END}"
 
 # Group numbers inside PREDICATE.
 _LEFT = (1, 2, 3, 4)

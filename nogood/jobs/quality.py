@@ -8,7 +8,6 @@ rules are known to be broken: where, how badly, which rows, and what to do.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,14 +121,14 @@ HOURS_BONUS_ORDER = (
     "^t0.timesheets.Hours>t1.timesheets.Hours"
     "^t0.timesheets.Bonus<t1.timesheets.Bonus)"
 )
-NEW_ROWS_FROM = dt.datetime(2024, 7, 1)
+NEW_ROWS_FROM = "TIMESTAMP_NTZ '2024-07-01 00:00:00'"
 
 
 def incremental_delta_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-dependency violations involving at least one row loaded on or
     after 2024-07-01, without rechecking old pairs."""
     ts = _timesheets(spark, data_dir)
-    is_new = F.col("LoadedAt") >= F.lit(NEW_ROWS_FROM).cast("timestamp_ntz")
+    is_new = F.col("LoadedAt") >= F.expr(NEW_ROWS_FROM)
     return incremental.delta_violations(Rule.parse(HOURS_BONUS_ORDER), ts.where(~is_new), ts.where(is_new))
 
 
@@ -139,7 +138,7 @@ DUPLICATE_KEY_PAIRS = (
     "^t0.timesheets.WeekStart==t1.timesheets.WeekStart"
     "^t0.timesheets.rid<t1.timesheets.rid)"
 )
-FIRST_LOAD_BEFORE = dt.datetime(2024, 1, 1)
+FIRST_LOAD_BEFORE = "TIMESTAMP_NTZ '2024-01-01 00:00:00'"
 
 
 def duplicate_key_pairs(rows: DataFrame) -> DataFrame:
@@ -154,7 +153,7 @@ def violations_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     load in which each pair first appeared."""
     ts = _timesheets(spark, data_dir)
     root = run_dir(spark, "violations_merge")
-    loads = [ts.where(F.col("LoadedAt") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp_ntz")), ts]
+    loads = [ts.where(F.col("LoadedAt") < F.expr(FIRST_LOAD_BEFORE)), ts]
     store = None
     for i, rows in enumerate(loads, start=1):
         store = incremental.upsert_first_seen(

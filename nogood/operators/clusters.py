@@ -48,13 +48,13 @@ def _min_label(left: Column, right: Column) -> Column:
     return F.least(left, F.coalesce(right, left))
 
 
-def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``member, cluster_id`` for every member: the smallest member it connects to."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("member").distinct().withColumn("label", F.col("member")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         node_label = edges.join(labels, "member").groupBy("node").agg(F.min("label").alias("nl"))
         member_label = edges.join(node_label, "node").groupBy("member").agg(F.min("nl").alias("ml"))
         spread = labels.join(member_label, "member", "left").select(

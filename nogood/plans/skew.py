@@ -141,8 +141,9 @@ _ROWS, _GID, _RANK = "__nogood_rows", "__nogood_gid", "__nogood_rank"
 def _hot_frame(side: DataFrame, keys: list[str], found: list[tuple[tuple, float]],
                opts: SkewOptions) -> DataFrame | None:
     """The hot-key DataFrame from ``(key values, estimated rows)`` pairs."""
-    if not found or len(found) > opts.max_hot_keys:
+    if not found:
         return None
+    found = sorted(found, key=lambda f: -f[1])[:opts.max_hot_keys]
     key_fields = [side.schema[k] for k in keys]
     schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
