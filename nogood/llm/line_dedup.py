@@ -23,24 +23,13 @@ from nogood.llm.linking import differing_bits, similar_components
 from nogood.session import stage
 
 SHINGLE = 9
-#: Finds 97 of 100 links at a similarity of 0.8, and all but one in 1,000 from 0.87.
-BANDS, ROWS = 7, 4
-SAMPLES = BANDS * ROWS
-#: 64-bit words of the bitmap that a line's shingles are marked in.
-MARKS = 16
-
-
-def _shingles(units: Column) -> Column:
-    """Where shingles start in a line encoded with two bytes per character."""
-    return F.sequence(F.lit(1), F.greatest(F.octet_length(units) - 2 * SHINGLE + 1, F.lit(1)), F.lit(2))
-
-
-def _shingle_at(units: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(units, start, F.lit(2 * SHINGLE)))
-
-
-def _shingle_set(units: Column) -> Column:
-    return F.array_distinct(F.transform(_shingles(units), lambda start: _shingle_at(units, start)))
+#: The samples of a signature form a square of this side. Its rows, columns and
+#: one set of diagonals are the bands, which find 98 of 100 links at a
+#: similarity of 0.8 and all but 5 in 1,000 from 0.85.
+SIDE = 4
+#: Bits in which the sketches of similar lines differ at most, but for one link in
+#: 10,000. A sketch has 16 bits of each sample; half of them differ between two samples.
+MOST_DIFFERING = 80
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -53,32 +42,29 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    units = F.encode("text", "UTF-16BE")
-    shingles = (
-        lines.select("id", units.alias("units"))
-        .select("id", "units", F.explode(_shingles(F.col("units"))).alias("start"))
-        .select("id", _shingle_at(F.col("units"), F.col("start")).alias("h"))
+    """``id, bands, sketch`` of each distinct line."""
+    # Two bytes per character: cutting a shingle out takes no search for its start.
+    units = lines.select("id", F.encode("text", "UTF-16BE").alias("units"))
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("units") - 2 * SHINGLE + 1, F.lit(1)), F.lit(2))
+    shingles = units.select("id", "units", F.explode(starts).alias("start")).select(
+        "id", F.xxhash64(F.substring("units", F.col("start"), F.lit(2 * SHINGLE))).alias("h")
     )
     # Of random values, the one nearest to a random key by exclusive-or is a random one.
     draw = random.Random(0)
-    keys = [draw.getrandbits(64) - (1 << 63) for _ in range(SAMPLES)]
+    keys = [draw.getrandbits(64) - (1 << 63) for _ in range(SIDE * SIDE)]
     least = shingles.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(k))).alias(f"m{i}") for i, k in enumerate(keys)])
-    bands = [F.xxhash64(F.lit(b), *[F.col(f"m{b * ROWS + r}") for r in range(ROWS)]) for b in range(BANDS)]
-    return least.select("id", F.array(*bands).alias("bands"))
+    steps = range(SIDE)
+    bands = [[(i, j) for j in steps] for i in steps]
+    bands += [[(j, i) for j in steps] for i in steps]
+    bands += [[(j, (i + j) % SIDE) for j in steps] for i in steps]
+    hashes = [F.xxhash64(F.lit(n), *[F.col(f"m{SIDE * i + j}") for i, j in band]) for n, band in enumerate(bands)]
+    sketch = [sum(F.shiftleft(F.expr(f"m{SIDE * i + j} & 65535"), 16 * j) for j in steps) for i in steps]
+    return least.select("id", F.array(*hashes).alias("bands"), F.array(*sketch).alias("sketch"))
 
 
-def _marked(lines: DataFrame) -> DataFrame:
-    """Lines with a bitmap of their shingles and, last, the number of shingles.
-
-    Two bitmaps differ in no more bits than there are shingles in only one of
-    the lines.
-    """
-    shingles = lines.select("id", F.explode(_shingle_set(F.col("units"))).alias("h"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.expr("cast(shiftright(h, 8) & 63 as int)"))
-    word = F.expr(f"h & {MARKS - 1}")
-    marks = [F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(MARKS)]
-    sketch = shingles.groupBy("id").agg(*marks, F.count(F.lit(1)).alias("n"))
-    return lines.join(sketch.select("id", F.array(*[f"w{i}" for i in range(MARKS)], "n").alias("sketch")), "id")
+def _shingle_set(text: Column) -> Column:
+    shingles = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.when(F.char_length(text) < SHINGLE, F.array(text)).otherwise(shingles)
 
 
 def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -89,25 +75,26 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     lines = lines_of(docs, id_col, text_col)
 
+    signatures = stage(_signatures(lines), "line-signatures")
+
     def load(ids: DataFrame) -> DataFrame:
-        found = lines.select("id", "text").join(ids, "id").dropDuplicates(["id"])
-        # Encoded once here: inside a lambda it would be done again for each shingle.
-        encoded = stage(found.select("id", F.encode("text", "UTF-16BE").alias("units")), "candidate-lines")
-        return stage(_marked(encoded), "marked-lines")
+        texts = lines.select("id", "text").dropDuplicates(["id"]).join(ids, "id")
+        return stage(texts.join(signatures.select("id", "sketch"), "id"), "candidate-lines")
 
     def plausible(a: Column, b: Column) -> Column:
-        return differing_bits(a, b, range(MARKS)) * (100 + percent) <= (a[MARKS] + b[MARKS]) * (100 - percent)
+        return differing_bits(a, b, range(SIDE)) <= MOST_DIFFERING
 
     def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        sets = texts.select("id", _shingle_set(F.col("units")).alias("set"))
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}")), side)
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - common
-        return pairs.where(100 * common >= percent * union).select("a", "b")
-
-    signatures = stage(_signatures(lines), "line-signatures")
-    linked = similar_components(signatures, load, plausible, confirm)
+            pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        # As an array's element, both sets are worked out once for all that is asked of them.
+        sets = F.array(F.struct(_shingle_set(F.col("text_a")).alias("a"), _shingle_set(F.col("text_b")).alias("b")))
+        similar = F.exists(
+            sets, lambda s: 100 * F.size(F.array_intersect(s["a"], s["b"])) >= percent * F.size(F.array_union(s["a"], s["b"]))
+        )
+        return pairs.where(similar).select("a", "b")
+
+    linked = similar_components(signatures.select("id", "bands"), load, plausible, confirm)
     places = lines.select("doc", "line", "id").join(linked, "id", "left").select(
         "doc", "line", F.coalesce("component", "id").alias("class_id")
     )
