@@ -46,8 +46,7 @@ class SkewOptions:
     ``sample_hits``: expected sample hits of a key at the threshold.
     ``theta_broadcast_rows``: a side of a join with no equality key is
     broadcast when it holds at most this many rows (counted first); larger
-    sides are joined by range bands (:mod:`nogood.plans.bands`).
-    ``bands``: number of quantile bands for such joins.
+    sides are joined block by block (:mod:`nogood.plans.zones`).
     ``theta_pairs_per_task``: comparisons per task when a broadcast side is
     joined without an equality key; the streamed side is dealt into tasks of
     about this many comparisons once it makes ``theta_spread_pairs``, in at
@@ -61,7 +60,6 @@ class SkewOptions:
     sample_hits: int = 64
     seed: int = 7
     theta_broadcast_rows: int = 100_000
-    bands: int = 32
     theta_pairs_per_task: int = 100_000_000
     theta_spread_pairs: int = 10_000_000
     theta_max_tasks: int = 100_000

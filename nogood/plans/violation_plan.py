@@ -13,8 +13,8 @@ The plan is declarative; Catalyst picks the physical joins:
    (:mod:`nogood.plans.skew`). A variable with no such link joins on its
    remaining predicates as a theta join, or as a product of filtered scans
    when nothing links it at all. A theta join broadcasts the new side when
-   a count shows it small, and otherwise joins by range bands on one
-   ordering predicate (:mod:`nogood.plans.bands`), so pairs that cannot
+   a count shows it small, and otherwise joins blocks of rows whose
+   value ranges may match (:mod:`nogood.plans.zones`), so pairs that cannot
    match never meet.
 4. Every other predicate becomes a filter as soon as its variables are bound.
 
@@ -34,7 +34,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nogood.plans import bands, skew
+from nogood.plans import skew, zones
 from nogood.plans.rule import Const, Predicate, Ref, Rule, RuleValidationError
 
 # Rule operators and their Spark SQL spelling. Predicates are built as SQL
@@ -292,7 +292,8 @@ def _may_have_hot_keys(source: DataFrame, opts: skew.SkewOptions, cache: dict) -
     return cache[memo] > opts.hot_key_rows / 2
 
 
-_ORDERING = ("<", "<=", ">", ">=")
+_MIRRORED = {"<": ">", ">": "<", "<=": ">=", ">=": "<="}
+_ORDERING = tuple(_MIRRORED)
 
 
 def spread_streamed(plan: DataFrame, side_rows: int, opts: skew.SkewOptions | None = None,
@@ -333,18 +334,17 @@ def _theta_join(plan: DataFrame, side: DataFrame, variable: str, predicates: lis
     if side_rows <= opts.theta_broadcast_rows:
         # Counted just now, so the broadcast side has a proven size bound.
         return spread_streamed(plan, side_rows, opts).join(F.broadcast(side), cond, "inner")
+    comparisons = []
     for p in predicates:
         if p.op not in _ORDERING or not (isinstance(p.left, Ref) and isinstance(p.right, Ref)):
             continue
-        if variable not in p.variables() or len(p.variables()) != 2:
-            continue
         mine, other, op = p.right, p.left, p.op
         if p.left.variable == variable:
-            mine, other, op = p.left, p.right, {"<": ">", ">": "<", "<=": ">=", ">=": "<="}[p.op]
-        left_col, right_col = out_name(other.variable, other.column), out_name(mine.variable, mine.column)
-        if bands.comparable(plan.schema[left_col].dataType, side.schema[right_col].dataType):
-            return bands.band_join(plan, side, left_col, op, right_col, cond,
-                                   bands=opts.bands, max_split=opts.max_split)
+            mine, other, op = p.left, p.right, _MIRRORED[p.op]
+        if other.variable != variable:
+            comparisons.append((out_name(other.variable, other.column), op, out_name(mine.variable, mine.column)))
+    if comparisons:
+        return zones.zone_join(plan, side, comparisons, cond, plan.count(), side_rows)
     return plan.join(side, cond, "inner")
 
 

@@ -1,4 +1,4 @@
-"""Range-banded theta joins give exactly the rows of the plain comparison."""
+"""Joins by zones give exactly the rows of the plain comparison."""
 
 import datetime
 import math
@@ -11,7 +11,7 @@ from nogood.operators.violations import violations
 from nogood.plans.skew import SkewOptions
 
 PLAIN = SkewOptions(theta_broadcast_rows=10**9)
-BANDED = SkewOptions(theta_broadcast_rows=0, bands=8, max_split=4)
+ZONED = SkewOptions(theta_broadcast_rows=0)
 
 
 def _value(v):
@@ -52,28 +52,40 @@ def table(spark):
     "¬(t0.r.d<t1.r.d^t0.r.a>t1.r.a)",
     "¬(t0.r.a<t1.r.a^t1.r.a<t2.r.a^t0.r.x>t2.r.x^t2.r.a<t2.r.x)",
 ])
-def test_banded_matches_plain(spark, table, rule):
+def test_zoned_matches_plain(spark, table, rule):
     plain = violations(table, rule, skew_options=PLAIN)
-    banded = violations(table, rule, skew_options=BANDED)
-    assert "__nogood_target_hi" in banded._jdf.queryExecution().analyzed().toString()
+    zoned = violations(table, rule, skew_options=ZONED)
+    assert "__nogood_left_block" in zoned._jdf.queryExecution().analyzed().toString()
     expected = _rows(plain)
     assert sum(expected.values()) > 0
-    assert _rows(banded) == expected
+    assert _rows(zoned) == expected
 
 
-def test_banded_plan_has_no_product(spark, table):
+def test_zoned_plan_has_no_product(spark, table):
     rule = "¬(t0.r.a<=t1.r.a^t0.r.x>t1.r.x)"
-    plan = violations(table, rule, skew_options=BANDED)._jdf.queryExecution().executedPlan().toString()
+    plan = violations(table, rule, skew_options=ZONED)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 def test_all_equal_values_under_strict_order(spark):
-    # Every value equal: no pair satisfies <, and the single point band never
-    # meets itself.
     df = spark.createDataFrame([Row(a=1, b=i) for i in range(50)], "a int, b int")
-    banded = violations(df, "¬(t0.r.a<t1.r.a)", skew_options=BANDED)
-    assert banded.count() == 0
-    assert violations(df, "¬(t0.r.a<=t1.r.a)", skew_options=BANDED).count() == 2500
+    zoned = violations(df, "¬(t0.r.a<t1.r.a)", skew_options=ZONED)
+    assert zoned.count() == 0
+    assert violations(df, "¬(t0.r.a<=t1.r.a)", skew_options=ZONED).count() == 2500
+
+
+def test_large_integers_compare_exactly(spark):
+    # As doubles, these neighbours would be equal.
+    table = spark.range(400).selectExpr("id + 9007199254740992 AS a", "-id AS b")
+    rule = "¬(t0.r.a<t1.r.a^t0.r.b>t1.r.b)"
+    assert violations(table, rule, skew_options=ZONED).count() == 400 * 399 // 2
+
+
+def test_ordered_columns_meet_few_rows(spark):
+    # Both columns rise together but for one row, so few blocks can match.
+    table = spark.range(10_000).selectExpr("id AS a", "IF(id = 5000, 4000, id) AS b")
+    found = violations(table, "¬(t0.r.a<t1.r.a^t0.r.b>t1.r.b)", skew_options=ZONED)
+    assert found.count() == 999
 
 
 def test_broadcast_theta_join_spreads_streamed_rows(spark, table):
