@@ -7,7 +7,8 @@ finishes. This module finds such keys and spreads each one over a grid of
 cells:
 
 * every row of a hot key gets a cell coordinate from a hash of its own
-  values (deterministic, so a recomputed task puts each row in the same
+  values and, for rows of files, its place there, which tells copies and
+  rows with the same few columns apart (deterministic, so a recomputed task puts each row in the same
   cell again; random salts would break exactly-once on task retry);
 * each left row is copied once per column of its key's grid and each right
   row once per grid row, so every (left, right) pair meets in exactly one
@@ -39,9 +40,8 @@ class SkewOptions:
     """When and how hot keys are split.
 
     ``hot_key_rows``: a key with more rows than this on the probe side is hot.
-    ``max_split``: a hot key is split into at most this many parts per side
-    (so at most ``max_split ** 2`` cells, and each row copied at most
-    ``max_split`` times).
+    ``max_split``: bound on the parts per side that a hot key is split into.
+    Without it, parts keep to ``hot_key_rows`` rows however large the key is.
     ``max_hot_keys``: upper bound on the broadcast list of hot keys.
     ``sample_hits``: expected sample hits of a key at the threshold.
     ``theta_broadcast_rows``: a side of a join with no equality key is
@@ -55,7 +55,7 @@ class SkewOptions:
 
     enabled: bool = True
     hot_key_rows: int = 20_000
-    max_split: int = 32
+    max_split: int | None = None
     max_hot_keys: int = 10_000
     sample_hits: int = 64
     seed: int = 7
@@ -147,10 +147,8 @@ def _hot_frame(side: DataFrame, keys: list[str], found: list[tuple[tuple, float]
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
         + [T.StructField(_G, T.IntegerType(), False)]
     )
-    rows = [
-        values + (int(min(opts.max_split, max(2, -(-int(n) // opts.hot_key_rows)))),)
-        for values, n in found
-    ]
+    grids = [max(2, -(-int(n) // opts.hot_key_rows)) for _, n in found]
+    rows = [values + (min(grid, opts.max_split or grid),) for (values, _), grid in zip(found, grids)]
     return side.sparkSession.createDataFrame(rows, schema)
 
 

@@ -31,6 +31,7 @@ import math
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,10 +147,18 @@ def build(
         for r in p.refs():
             needed[r.variable].setdefault(r.column, None)
 
+    steps = join_order(rule)
+    cache = hot_key_cache if hot_key_cache is not None else {}
+    split = any(_hot_keys(frames[s.variable], _probe_keys(s.variable, s.equalities)[2], opts, cache) is not None
+                for s in steps if s.equalities)
+
     sides: dict[str, DataFrame] = {}
     pending = list(rule.predicates)
     for v in variables:
-        side = frames[v].selectExpr(*[f"{_q(c)} AS {_q(out_name(v, c))}" for c in needed[v]])
+        chosen = [f"{_q(c)} AS {_q(out_name(v, c))}" for c in needed[v]]
+        if split and _has_file_rows(frames[v]):
+            chosen.append(f"xxhash64(_metadata.file_path, _metadata.row_index) AS {_q(_ROW + v)}")
+        side = frames[v].selectExpr(*chosen)
         own = [p for p in pending if p.variables() <= {v}]
         cond = _conjunction([predicate_sql(p) for p in own])
         if cond is not None:
@@ -162,15 +171,13 @@ def build(
             return []
         return [f"({_q(out_name(u, row_id))} <> {_q(out_name(v, row_id))})" for u in sorted(bound)]
 
-    steps = join_order(rule)
     plan = sides[steps[0].variable]
     bound = {steps[0].variable}
     for step in steps[1:]:
         nxt, eqs, others = step.variable, step.equalities, step.others
         residual = _conjunction([predicate_sql(p) for p in others] + distinct_rows(nxt, bound))
         if eqs:
-            plan = _equi_join(plan, sides[nxt], frames[nxt], nxt, eqs, residual, opts,
-                              hot_key_cache if hot_key_cache is not None else {})
+            plan = _equi_join(plan, sides[nxt], frames[nxt], nxt, eqs, residual, opts, cache)
         elif residual is not None:
             plan = _theta_join(plan, sides[nxt], nxt, others, residual, opts)
         else:
@@ -292,6 +299,8 @@ def _may_have_hot_keys(source: DataFrame, opts: skew.SkewOptions, cache: dict) -
     return cache[memo] > opts.hot_key_rows / 2
 
 
+#: Names the column that tells a variable's rows apart where hot keys are split.
+_ROW = "__nogood_row_"
 _MIRRORED = {"<": ">", ">": "<", "<=": ">=", ">=": "<="}
 _ORDERING = tuple(_MIRRORED)
 
@@ -348,18 +357,32 @@ def _theta_join(plan: DataFrame, side: DataFrame, variable: str, predicates: lis
     return plan.join(side, cond, "inner")
 
 
+def _has_file_rows(frame: DataFrame) -> bool:
+    """Whether rows of ``frame`` know their file and their place in it."""
+    try:
+        frame.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
+def _hot_keys(source: DataFrame, keys: list[str], opts: skew.SkewOptions, cache: dict) -> DataFrame | None:
+    """Hot keys of the whole source table, which bound those of a filtered side.
+
+    One count per table and key serves every rule that joins on it.
+    """
+    memo = (id(source), tuple(keys))
+    if memo not in cache:
+        cache[memo] = skew.hot_keys(source, keys, opts) if _may_have_hot_keys(source, opts, cache) else None
+    return cache[memo]
+
+
 def _equi_join(plan: DataFrame, side: DataFrame, source: DataFrame, variable: str,
                eqs: list[Predicate], residual: str | None, opts: skew.SkewOptions,
                cache: dict) -> DataFrame:
     left_keys, right_keys, source_keys, repeated = _probe_keys(variable, eqs)
     residual = _conjunction(repeated + ([residual] if residual is not None else []))
-    # Key counts on the whole source table bound those of the filtered side,
-    # so one count per table and key serves every rule that joins on it.
-    memo = (id(source), tuple(source_keys))
-    if memo not in cache:
-        cache[memo] = skew.hot_keys(source, source_keys, opts) if _may_have_hot_keys(
-            source, opts, cache) else None
-    hot = cache[memo]
+    hot = _hot_keys(source, source_keys, opts, cache)
     if hot is not None:
         extra = F.expr(residual) if residual is not None else None
         return skew.split_join(plan, side, left_keys, right_keys, extra, hot)

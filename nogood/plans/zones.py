@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from nogood.session import stage
 
+#: Rows of blocks that one task writes; fewer while cores would stay idle.
+TASK_ROWS = 1_000_000
 _LEFT, _RIGHT = "__nogood_left_block", "__nogood_right_block"
 
 
@@ -39,7 +41,8 @@ def _blocks(side: DataFrame, columns: list[str], rows: int, block: str) -> DataF
         side = side.where(F.col(_q(c)).isNotNull())
     order = [F.col(_q(c)) for c in columns] + [F.xxhash64(*[F.col(_q(c)) for c in side.columns])]
     dealt = side.repartitionByRange(max(1, math.isqrt(rows)), *order)
-    return stage(dealt.withColumn(block, F.spark_partition_id()), "blocks")
+    tasks = max(side.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS)
+    return stage(dealt.withColumn(block, F.spark_partition_id()).coalesce(tasks), "blocks")
 
 
 def _zones(side: DataFrame, columns: list[str], block: str) -> DataFrame:

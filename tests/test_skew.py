@@ -1,10 +1,12 @@
 """Splitting hot keys gives exactly the rows of the plain join."""
 
+import pytest
 from collections import Counter
 
 from pyspark.sql import Row
 
 from nogood.operators.violations import violations
+from nogood.plans import skew
 from nogood.plans.skew import SkewOptions
 
 
@@ -85,3 +87,24 @@ def test_split_join_with_a_repeated_key_column(spark):
     split = violations(df, rule, skew_options=SkewOptions(hot_key_rows=30, max_split=3, sample_hits=10_000))
     assert _rows(split) == _rows(plain)
     assert sum(_rows(plain).values()) > 0
+
+
+@pytest.mark.parametrize("rule", ["¬(t0.r.k==t1.r.k)", "¬(t0.r.k==t1.r.k^t0.r.v<>t1.r.v)"])
+def test_rows_alike_after_projection_are_spread(spark, tmp_path, rule):
+    # One key, and a value that 97% of its rows share.
+    path = str(tmp_path / "rows")
+    spark.range(4000).selectExpr("1 AS k", "IF(id % 33 = 0, id, -1) AS v").write.parquet(path)
+    table = spark.read.parquet(path)
+    options = SkewOptions(hot_key_rows=500, sample_hits=10_000)
+    cells = []
+
+    def watch(df, keys, hot, tag, attach=skew._with_cells):
+        cells.append(attach(df, keys, hot, tag))
+        return cells[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "_with_cells", watch)
+        found = violations(table, rule, skew_options=options)
+    sizes = [r["count"] for r in cells[0].where("__nogood_copy_l = 0").groupBy("__nogood_cell_l").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 650
+    assert found.count() == violations(table, rule, skew_options=SkewOptions(enabled=False)).count()
