@@ -1,5 +1,6 @@
 """Denial-constraint checking on Spark: parse rules, find the rows that break them."""
 
+from nogood.operators.catalog_check import check_rules
 from nogood.operators.rule_table import parse_rules, syntax_errors, validate_rules
 from nogood.operators.violations import check_rule, violations
 from nogood.plans.rule import Rule, RuleSyntaxError, RuleValidationError
@@ -8,5 +9,5 @@ from nogood.sources.tables import Tables
 
 __all__ = [
     "Rule", "RuleSyntaxError", "RuleValidationError", "SkewOptions", "Tables",
-    "check_rule", "parse_rules", "syntax_errors", "validate_rules", "violations",
+    "check_rule", "check_rules", "parse_rules", "syntax_errors", "validate_rules", "violations",
 ]

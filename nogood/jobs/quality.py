@@ -148,16 +148,15 @@ def duplicate_key_pairs(rows: DataFrame) -> DataFrame:
     return pairs.select(F.col("t0_rid").alias("left_rid"), F.col("t1_rid").alias("right_rid"))
 
 
-def violations_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def violations_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep a keyed store of duplicate-key pairs across two loads, with the
-    load in which each pair first appeared."""
+    load in which each pair first appeared.
+
+    ``store`` is the folder of a lasting store; without it a new one is made.
+    """
     ts = _timesheets(spark, data_dir)
-    root = run_dir(spark, "violations_merge")
+    store = store or run_dir(spark, "violations_merge")
     loads = [ts.where(F.col("LoadedAt") < F.expr(FIRST_LOAD_BEFORE)), ts]
-    store = None
     for i, rows in enumerate(loads, start=1):
-        store = incremental.upsert_first_seen(
-            store, duplicate_key_pairs(rows), ["left_rid", "right_rid"], i,
-            incremental.versioned_store_path(root, i),
-        )
-    return store
+        merged = incremental.upsert_first_seen(store, duplicate_key_pairs(rows), ["left_rid", "right_rid"], i)
+    return merged

@@ -82,24 +82,23 @@ def ingest_rules(rules: DataFrame, out_dir: str) -> DataFrame:
 
     ``status`` has one row per rule (``rule_id, status``); ``predicates`` has
     one record per predicate of each 'ok' rule; ``quarantine`` holds the other
-    rules with their text and the reason. Tables are overwritten, so a rerun
-    over the same input yields the same tables. Returns ``status``.
+    rules with their text and the reason. ``out_dir`` is a new folder. Returns ``status``.
     """
     spark = rules.sparkSession
     checked = rule_table.ingest_status(rules).cache()
     try:
-        checked.select("rule_id", "status").write.mode("overwrite").parquet(
+        checked.select("rule_id", "status").write.parquet(
             os.path.join(out_dir, "status")
         )
         ok = checked.where(F.col("status") == "ok").select(
             "rule_id", grammar.predicates(F.col("rule_text")).alias("predicates")
         )
-        rule_table.flatten_predicates(ok).write.mode("overwrite").parquet(
+        rule_table.flatten_predicates(ok).write.parquet(
             os.path.join(out_dir, "predicates")
         )
-        checked.where(F.col("status") != "ok").select("rule_id", "rule_text", "status").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(out_dir, "quarantine"))
+        checked.where(F.col("status") != "ok").select("rule_id", "rule_text", "status").write.parquet(
+            os.path.join(out_dir, "quarantine")
+        )
     finally:
         checked.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "status"))

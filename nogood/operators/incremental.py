@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,22 +31,18 @@ def delta_violations(rule: Rule, old: DataFrame, new: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, terms)
 
 
-def upsert_first_seen(store: DataFrame | None, pairs: DataFrame, keys: list[str],
-                      load: int, path: str) -> DataFrame:
-    """Merge ``pairs`` seen in ``load`` into a keyed store, written to ``path``.
+def upsert_first_seen(store: str, pairs: DataFrame, keys: list[str], load: int) -> DataFrame:
+    """Record in the folder ``store`` which ``pairs`` were seen in ``load``.
 
-    The store keeps one row per key with ``first_load``, the earliest load in
-    which the key was seen. Merging the same load again changes nothing.
-    Returns the new store read back from ``path``.
+    Returns the store: one row per key with ``first_load``, the earliest load
+    in which the key was seen. Each load only appends what the store does not
+    know yet, so repeating one changes nothing, and a load that was cut short
+    can be run again.
     """
     spark = pairs.sparkSession
     incoming = pairs.select(*keys).distinct().withColumn("first_load", F.lit(load))
-    merged = incoming if store is None else store.unionByName(incoming)
-    merged.groupBy(*keys).agg(F.min("first_load").cast("int").alias("first_load")).write.mode(
-        "errorifexists"
-    ).parquet(path)
-    return spark.read.parquet(path)
-
-
-def versioned_store_path(root: str, version: int) -> str:
-    return os.path.join(root, f"version={version:06d}")
+    incoming.limit(0).write.mode("ignore").parquet(store)
+    known = spark.read.schema(incoming.schema).parquet(store).where(F.col("first_load") <= load)
+    incoming.join(known, keys, "left_anti").write.mode("append").parquet(store)
+    stored = spark.read.schema(incoming.schema).parquet(store)
+    return stored.groupBy(*keys).agg(F.min("first_load").alias("first_load"))

@@ -46,8 +46,8 @@ def split(df: DataFrame, row_id: str, row_rule: Column, key: list[str], out_dir:
     )
     labelled = flagged.withColumn("reason", reason).drop("row_rule", "key_rule")
     clean_path, bad_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
-    labelled.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    labelled.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
+    labelled.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    labelled.where(F.col("reason").isNotNull()).write.parquet(bad_path)
     clean = spark.read.parquet(clean_path).select(
         row_id, F.lit("clean").alias("verdict"), F.lit(None).cast("string").alias("reason")
     )

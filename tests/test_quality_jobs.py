@@ -28,3 +28,10 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), duck(data_dir), load(sql))
+
+
+def test_repeated_loads_change_nothing(spark, odd, tmp_path):
+    store = str(tmp_path / "store")
+    first = sorted(quality.violations_merge(spark, odd, store).collect())
+    assert first and sorted(quality.violations_merge(spark, odd, store).collect()) == first
+    assert spark.read.parquet(store).count() == len(first)

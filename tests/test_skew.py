@@ -1,8 +1,8 @@
 """Splitting hot keys gives exactly the rows of the plain join."""
 
-import pytest
 from collections import Counter
 
+import pytest
 from pyspark.sql import Row
 
 from nogood.operators.violations import violations
