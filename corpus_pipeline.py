@@ -18,6 +18,8 @@ from nogood.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
     model = language_id.fit(docs)
+    if not model.languages:  # without labels, every text with letters may be in some language
+        return docs.where(language_id.has_letter(F.col("text")))
     rejected = language_id.identify(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from nogood.llm.words import slices
 
-#: The sample of a language: at most so many rows, none longer than so many
-#: characters, and so many bytes of letters in all.
+#: The sample of a language: at most so many rows, so many characters from the
+#: start of each, and so many bytes of letters in all.
 SAMPLE_ROWS, SAMPLE_ROW_CHARS, SAMPLE_BYTES = 200, 4000, 40_000
 #: Marks a step that starts a new phrase.
 NEW = 1 << 30
@@ -124,12 +124,11 @@ class Model:
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> Model:
     """Learn from a bounded sample of rows for each language.
 
-    Rows are taken in the order of a hash of their id, among those that are
-    no longer than SAMPLE_ROW_CHARS characters.
+    Rows of any length are taken in the order of a hash of their id. Of a long
+    text, the first SAMPLE_ROW_CHARS characters count, with each run of ASCII
+    non-letters as one.
     """
-    usable = labelled.where(
-        F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.length(text_col) <= SAMPLE_ROW_CHARS)
-    )
+    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     order = F.xxhash64(F.col(id_col))
     sizes = usable.groupBy(lang_col).count().collect()
     share = F.lit(0.0)
@@ -137,7 +136,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
         share = F.when(F.col(lang_col) == r[lang_col], min(1.0, 2 * SAMPLE_ROWS / r["count"] + 1e-9)).otherwise(share)
     drawn = usable.where((F.pmod(order, F.lit(1 << 30)) / (1 << 30)) <= share)
     samples: dict[str, list[str]] = {}
-    rows = drawn.select(F.col(lang_col).alias("lang"), order.alias("o"), F.col(text_col).alias("text"))
+    piece = F.substring(F.regexp_replace(text_col, r"[\x00-\x40\x5B-\x60\x7B-\x7F]+", " "), 1, SAMPLE_ROW_CHARS)
+    rows = drawn.select(F.col(lang_col).alias("lang"), order.alias("o"), piece.alias("text"))
     for r in sorted(rows.distinct().toLocalIterator(), key=lambda r: (r.lang, r.o, r.text)):
         samples.setdefault(r.lang, []).append(r.text)
     return Model({lang: "\n".join(texts[:SAMPLE_ROWS]) for lang, texts in samples.items()})
@@ -174,6 +174,11 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     return source.mapInPandas(run, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a language can be told at all; null for null texts."""
+    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+
+
 def fold(id_col: Column, folds: int) -> Column:
     """A row's fold, from the CRC-32 of its id as text."""
     return F.crc32(id_col.cast("string")) % folds

@@ -6,7 +6,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from nogood.llm import (
     exact_dedup, graph, language_id, line_dedup, near_dedup, packing, passages, phrase_index, preference_pairs,
     toxicity, url_filter,
@@ -144,6 +146,17 @@ def test_languages(spark):
     assert got[91].lang_pred == got[92].lang_pred == "und"
 
 
+def test_languages_of_long_texts(spark):
+    rows = [(1, "12 " * 2000 + "mola ketu rani " * 400, "aa"), (2, "stri vlok zhun " * 400, "bb"), (3, "vlok", "bb"),
+            (4, "ketu mola", None), (5, "34", None), (6, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language_id.identify(table, language_id.fit(table)).collect()}
+    assert got == {1: "aa", 2: "bb", 3: "bb", 4: "aa", 5: "und", 6: "und"}
+    for labelled in (table, table.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.keep_known_languages(spark, labelled, "")
+        assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {1, 2, 3, 4}
+
+
 def test_toxicity(spark):
     # Made-up texts: "grolk" is an insult, except in "grolk can".
     bad = [(i, f"v{i} grolk w{i}", 1) for i in range(20)]
