@@ -7,10 +7,10 @@ compared with that owner only: a passage that a third of all documents share
 gives one match per seed and document, not one per pair.
 
 The matches of a document with one owner are chained in text order. A chain
-gains the words its seeds cover and pays for gaps; the best predecessor of
-each run of matches comes from a Fenwick tree over the owner's positions.
-Each chain is then aligned: its ends are extended word by word while that
-pays, and the share of equal words is measured along it.
+gains the words its seeds cover and pays only for the shift between both
+sides, so changed words cost it nothing. Any two seeds in line make a chain.
+Each chain is then aligned word by word, beyond its ends too, and the parts
+of it where enough words are equal are the passages.
 
 Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
 Null and short texts have no passages; repeats inside one document are not
@@ -31,11 +31,12 @@ from nogood.session import stage
 
 #: Words in a seed, and seeds in a window of which one is kept. Any equal
 #: stretch of SEED + WINDOW - 1 words has a seed in common.
-SEED, WINDOW = 6, 8
-#: Gain lost for each word skipped between two matches.
-GAP_COST = 0.25
-#: Least gain of a chain, and words beyond its ends that alignment may add.
-LEAST_GAIN, MARGIN = 16, 48
+SEED, WINDOW = 6, 4
+#: Words between two matches of a chain at most, and words beyond its ends that
+#: alignment may add.
+REACH, MARGIN = 96, 48
+#: Words added or left out at once that alignment looks for beyond the ends.
+SHIFTS = (-3, -2, -1, 1, 2, 3)
 
 
 def seeds(words: np.ndarray) -> np.ndarray:
@@ -57,84 +58,131 @@ def run_hashes(words: np.ndarray) -> np.ndarray:
     return mix(runs)
 
 
-class Fenwick:
-    """Largest value, with its owner, among positions up to a given one."""
+def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
+    """Chains of at least two matches, those that cover most words first.
 
-    def __init__(self, size: int):
-        self.best = [(float("-inf"), -1)] * (size + 1)
-
-    def put(self, at: int, value: tuple[float, int]) -> None:
-        at += 1
-        while at < len(self.best):
-            self.best[at] = max(self.best[at], value)
-            at += at & -at
-
-    def up_to(self, at: int) -> tuple[float, int]:
-        best = (float("-inf"), -1)
-        while at > 0:
-            best = max(best, self.best[at])
-            at -= at & -at
-        return best
-
-
-def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Chains of matches as (start, end, start there, end there), best first.
-
-    Matches on one diagonal that follow each other closely are one run.
+    A chain is a flat list of its runs: start, end and start there. Matches on
+    one diagonal that follow each other closely are one run.
     """
     order = np.lexsort((here, here - there))
     here, there = here[order], there[order]
     cut = np.flatnonzero((np.diff(here - there) != 0) | (np.diff(here) > SEED + WINDOW)) + 1
     first, last = np.append(0, cut), np.append(cut, len(here)) - 1
-    runs = sorted(zip(here[first].tolist(), (here[last] + SEED).tolist(), there[first].tolist(), (there[last] + SEED).tolist()))
-    found = []
-    while runs:
-        ranks = {e: i for i, e in enumerate(sorted({r[3] for r in runs}))}
-        ends, tree = sorted(ranks), Fenwick(len(ranks))
-        waiting = sorted(range(len(runs)), key=lambda i: runs[i][1])
-        gain, back, k = [0.0] * len(runs), [-1] * len(runs), 0
-        for i, (a, b, c, d) in enumerate(runs):
-            while k < len(waiting) and runs[waiting[k]][1] <= a:
-                j = waiting[k]
-                tree.put(ranks[runs[j][3]], (gain[j] + GAP_COST * (runs[j][1] + runs[j][3]), j))
-                k += 1
-            before, j = tree.up_to(int(np.searchsorted(ends, c, "right")))
-            before -= GAP_COST * (a + c)
-            gain[i], back[i] = (b - a) + max(before, 0.0), j if before > 0 else -1
-        i = max(range(len(runs)), key=gain.__getitem__)
-        if gain[i] < LEAST_GAIN:
-            break
-        path = [i]
-        while back[path[-1]] >= 0:
-            path.append(back[path[-1]])
-        start, end = runs[path[-1]], runs[i]
-        found.append((start[0], end[1], start[2], end[3]))
-        # What lies inside the chain is told; runs elsewhere may form another.
-        runs = [r for r in runs if r[1] <= start[0] or r[0] >= end[1]]
+    runs = sorted(zip(here[first].tolist(), (here[last] + SEED).tolist(), there[first].tolist()))
+    gain, back, near = [], [], []
+    for i, (a, b, c) in enumerate(runs):
+        near = [j for j in near if runs[j][1] >= a - REACH]
+        most, best = 0, -1
+        for j in near:
+            s, e, t = runs[j]
+            if e <= a and 0 <= c - (t + e - s) <= REACH:
+                value = gain[j] - abs((a - c) - (s - t))
+                if value > most:
+                    most, best = value, j
+        gain.append(b - a + most)
+        back.append(best)
+        near.append(i)
+    found, told = [], np.zeros(max(r[1] for r in runs) - runs[0][0], bool)
+    for i in sorted(range(len(runs)), key=gain.__getitem__, reverse=True):
+        path = []
+        while i >= 0 and not told[runs[i][0] - runs[0][0]:runs[i][1] - runs[0][0]].any():
+            path.append(runs[i])
+            i = back[i]
+        if len(path) > 1 or path and path[0][1] - path[0][0] > SEED:
+            for a, b, _ in path:
+                told[a - runs[0][0]:b - runs[0][0]] = True
+            found.append([x for run in reversed(path) for x in run])
     return found
 
 
-def align(a: np.ndarray, b: np.ndarray, core: tuple[int, int, int, int]) -> tuple[int, int, int, int, float]:
-    """Extend a chain over the words around it, and measure the share of equal words."""
+def _between(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """Equal words of two stretches, with the longer one's surplus left out at the best place.
+
+    Returns them with that place and the surplus of ``x``, negative for ``y``.
+    """
+    n, surplus = min(len(x), len(y)), len(x) - len(y)
+    head = x[:n] == y[:n]
+    if not surplus:
+        return head, n, 0
+    tail = x[len(x) - n:] == y[len(y) - n:]
+    at = int(np.argmax(np.append(0, np.cumsum(head.astype(int) - tail))))
+    return np.append(head[:at], tail[at:]), at, surplus
+
+
+def _beyond(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """As ``_between``, for stretches that are open at their end."""
+    n = min(len(x), len(y))
+    plain = x[:n] == y[:n]
+    score = np.append(0, np.cumsum(2 * plain.astype(int) - 1))
+    most, best = score.max(), (plain, n, 0)
+    if n - int(score.argmax()) <= SEED:
+        return best
+    for shift in SHIFTS:
+        u, v = x[max(shift, 0):], y[max(-shift, 0):]
+        m = min(len(u), len(v), n)
+        moved = u[:m] == v[:m]
+        total = np.append(0, np.cumsum(2 * moved.astype(int) - 1))
+        ahead = np.maximum.accumulate(total[::-1])[::-1]
+        value = score[:m + 1] + ahead - total - abs(shift)
+        at = int(value.argmax())
+        if value[at] > most:
+            most, best = value[at], (np.append(plain[:at], moved[at:]), at, shift)
+    return best
+
+
+def stretches(equal: np.ndarray, least: int, identity: float) -> list[tuple[int, int]]:
+    """Parts of an alignment, at least ``least`` long, with enough equal words.
+
+    Each gains most when an unequal word costs as much as an equal one gains.
+    A part with too few equal words is cut again at the cost at which only
+    parts with enough of them gain at all.
+    """
+    found, strict = [], identity / max(1 - identity, 1e-9)
+    waiting = [(0, len(equal), 1.0)]
+    while waiting:
+        low, high, cost = waiting.pop()
+        if high - low < least:
+            continue
+        total = np.append(0.0, np.cumsum(np.where(equal[low:high], 1.0, -cost)))
+        end = int(np.argmax(total - np.minimum.accumulate(total)))
+        start = end - int(np.argmin(total[end::-1]))
+        if start == end:
+            continue
+        start, end = low + start, low + end
+        waiting += [(low, start, cost), (end, high, cost)]
+        if end - start >= least:
+            if equal[start:end].mean() >= identity:
+                found.append((start, end))
+            elif cost < strict:
+                waiting.append((start, end, strict))
+    return found
 
-    def reach(x: np.ndarray, y: np.ndarray) -> int:
-        n = min(len(x), len(y))
-        score = np.cumsum(np.where(x[:n] == y[:n], 1, -3))
-        return int(score.argmax()) + 1 if n and score.max() > 0 else 0
 
-    s, e, t, f = core
-    left, right = reach(a[:s][::-1], b[:t][::-1]), reach(a[e:], b[f:])
-    s, t, e, f = s - left, t - left, e + right, f + right
-    x, y = a[s:e], b[t:f]
-    # Longest common subsequence, one row of the table at a time.
-    row = np.zeros(len(y) + 1, np.int32)
-    if len(x) == len(y) and (x == y).mean() > 0.8:
-        common = int((x == y).sum())
-    else:
-        for word in x:
-            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (y == word)))
-        common = int(row[-1])
-    return s, e, t, f, common / max(len(x), len(y))
+def align(a: np.ndarray, b: np.ndarray, path: list[int], least: int, identity: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages along a chain: start, end, start there, end there and the share of equal words."""
+    runs = list(zip(path[::3], path[1::3], path[2::3]))
+    s, t = runs[0][0], runs[0][2]
+    head, at, surplus = _beyond(a[:s][::-1], b[:t][::-1])
+    parts = [(head[::-1], len(head) - at, surplus)]
+    s, t = s - len(head) - max(surplus, 0), t - len(head) - max(-surplus, 0)
+    for i, (start, end, there) in enumerate(runs):
+        till = there + end - start
+        parts.append((a[start:end] == b[there:till], 0, 0))
+        parts.append(_between(a[end:runs[i + 1][0]], b[till:runs[i + 1][2]]) if i + 1 < len(runs) else _beyond(a[end:], b[till:]))
+    equal, here, there = [], [], []
+    for same, at, surplus in parts:
+        gap = abs(surplus)
+        equal += [same[:at], np.zeros(gap, bool), same[at:]]
+        both = np.ones(len(same), int)
+        here += [both[:at], np.full(gap, int(surplus > 0)), both[at:]]
+        there += [both[:at], np.full(gap, int(surplus < 0)), both[at:]]
+    equal = np.concatenate(equal)
+    here, there = (start + np.append(0, np.cumsum(np.concatenate(x))) for start, x in ((s, here), (t, there)))
+    out = []
+    for i, j in stretches(equal, least, identity):
+        size = max(here[j] - here[i], there[j] - there[i])
+        out.append((int(here[i]), int(here[j]), int(there[i]), int(there[j]), float(equal[i:j].sum() / size)))
+    return out
 
 
 def shared_passages(
@@ -169,7 +217,7 @@ def shared_passages(
     matches = shared.where("doc <> owner").join(stage(homes, "seed-homes"), "seed").select("doc", "owner", "at", "there")
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc", "start", "end", "owner", "there", "till"]
+        columns = ["doc", "start", "end", "owner", "there", "till", "path"]
 
         def of(rows: pd.DataFrame) -> pd.DataFrame:
             doc, owner, at, there = (rows[c].to_numpy() for c in ("doc", "owner", "at", "there"))
@@ -177,7 +225,8 @@ def shared_passages(
             out = []
             for a, b in zip(np.append(0, edges), np.append(edges, len(rows))):
                 if b - a > 1:
-                    out += [(doc[a], s, e, owner[a], t, f) for s, e, t, f in chains(at[a:b].astype(int), there[a:b].astype(int))]
+                    for path in chains(at[a:b].astype(int), there[a:b].astype(int)):
+                        out.append((doc[a], path[0], path[-2], owner[a], path[2], path[-1] + path[-2] - path[-3], path))
             return pd.DataFrame(out, columns=columns)
 
         rest = None
@@ -191,7 +240,7 @@ def shared_passages(
 
     chained = stage(
         matches.repartition("doc").sortWithinPartitions("doc", "owner").mapInPandas(
-            chain, "doc long, start int, end int, owner long, there int, till int"
+            chain, "doc long, start int, end int, owner long, there int, till int, path array<int>"
         ),
         "chains",
     )
@@ -221,13 +270,15 @@ def shared_passages(
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
-                core = (r.start - r.a0, r.end - r.a0, r.there - r.b0, r.till - r.b0)
-                s, e, t, f, same = align(np.frombuffer(r.a, np.uint16), np.frombuffer(r.b, np.uint16), core)
-                out.append((r.doc, r.a0 + s, e - s, r.owner, r.b0 + t, f - t, same))
+                path = (np.asarray(r.path).reshape(-1, 3) - [r.a0, r.a0, r.b0]).ravel().tolist()
+                a, b = np.frombuffer(r.a, np.uint16), np.frombuffer(r.b, np.uint16)
+                for s, e, t, f, same in align(a, b, path, least_words, identity):
+                    out.append((r.doc, r.a0 + s, e - s, r.owner, r.b0 + t, f - t, same))
             yield pd.DataFrame(out, columns=["doc", "start", "length", "source_id", "source_start", "source_length", "identity"])
 
-    result = both.select("doc", "start", "end", "owner", "there", "till", "a0", "a", "b0", "b").mapInPandas(
+    result = both.select("doc", "owner", "path", "a0", "a", "b0", "b").mapInPandas(
         aligned,
         "doc long, start int, length int, source_id long, source_start int, source_length int, identity double",
     )
-    return result.where((F.col("length") >= least_words) & (F.col("identity") >= identity)).withColumnRenamed("doc", id_col)
+    # Two chains of one passage end in the same row.
+    return result.where(F.col("length") >= least_words).distinct().withColumnRenamed("doc", id_col)

@@ -186,3 +186,15 @@ def test_fuzzy_passages(spark):
     (found,) = passages.shared_passages(table).collect()
     assert (found.doc_id, found.start, found.length, found.source_id, found.source_start, found.source_length) == (2, 20, 78, 1, 50, 80)
     assert 0.9 < found.identity < 1
+
+
+def test_passages_with_many_changes(spark):
+    # Made up: every seventh word of a repeated passage is another one.
+    shared = numbered("p", 60)
+    changed = [f"new{i}" if i % 7 == 6 else w for i, w in enumerate(shared)]
+    apart = [*numbered("q", 50), *numbered("c", 60), *numbered("r", 50)]
+    rows = [(1, numbered("a", 50) + shared + numbered("a", 50, 50)), (2, numbered("b", 20) + changed + numbered("b", 50, 50)),
+            (3, apart), (4, [*apart[:50], *numbered("d", 60), *apart[-50:]])]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = sorted((r.doc_id, r.start, r.length, r.source_id, r.source_start) for r in passages.shared_passages(table).collect())
+    assert got == [(2, 20, 60, 1, 50), (4, 0, 50, 3, 0), (4, 110, 50, 3, 110)]
