@@ -6,6 +6,12 @@ documents belongs to the one with the smallest id, and the others are
 compared with that owner only: a passage that a third of all documents share
 gives one match per seed and document, not one per pair.
 
+A passage may be put together from pieces that different earlier documents
+hold. So two shared seeds with half the least length of a passage between
+their ends, or all of it, count as one long seed too, with an owner of its own:
+the earliest document that holds both. Every unchanged repeat that is a few words
+longer than the least length has such a pair.
+
 The matches of a document with one owner are chained in text order. A chain
 gains the words its seeds cover and pays only for the shift between both
 sides, so changed words cost it nothing. Any two seeds in line make a chain.
@@ -58,6 +64,19 @@ def run_hashes(words: np.ndarray) -> np.ndarray:
     return mix(runs)
 
 
+def by_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches sorted by ``doc``, cut anew so that no document is split."""
+    rest = None
+    for batch in batches:
+        if len(batch):
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            whole = rows["doc"].to_numpy() != rows["doc"].iloc[-1]
+            yield rows[whole]
+            rest = rows[~whole]
+    if rest is not None:
+        yield rest
+
+
 def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
     """Chains of at least two matches, those that cover most words first.
 
@@ -210,33 +229,55 @@ def shared_passages(
                 })
 
     found = source.mapInPandas(find_seeds, "seed long, doc long, at int")
-    owners = found.groupBy("seed").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
-    owners = stage(owners.where("owner < last").select("seed", "owner"), "seed-owners")
-    shared = stage(found.join(owners, "seed"), "shared-seeds")
-    homes = shared.where("doc = owner").groupBy("seed").agg(F.min("at").alias("there"))
-    matches = shared.where("doc <> owner").join(stage(homes, "seed-homes"), "seed").select("doc", "owner", "at", "there")
+    found = found.withColumn("span", F.lit(0))
+
+    def share(found: DataFrame) -> DataFrame:
+        owners = found.groupBy("seed").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
+        owners = stage(owners.where("owner < last").select("seed", "owner"), "seed-owners")
+        return stage(found.join(owners, "seed"), "shared-seeds")
+
+    def match(shared: DataFrame) -> DataFrame:
+        homes = shared.where("doc = owner").groupBy("seed").agg(F.min(F.struct("at", "span")).alias("home"))
+        return shared.where("doc <> owner").join(stage(homes, "seed-homes"), "seed").select(
+            "doc", "owner", "at", "span", F.col("home.at").alias("there"), F.col("home.span").alias("there_span")
+        )
+
+    def find_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in by_document(batches):
+            doc, at, seed = (rows[c].to_numpy() for c in ("doc", "at", "seed"))
+            seed = seed.view(np.uint64)
+            # One line of positions for all documents, far apart from each other.
+            place = (np.append(0, np.cumsum(np.diff(doc) != 0))[:len(doc)] << 32) + at
+            for words in (least_words // 2, least_words):
+                to = np.searchsorted(place, place + max(words - SEED, 1))
+                first = np.flatnonzero(to < len(doc))
+                first = first[doc[to[first]] == doc[first]]
+                to = to[first]
+                pair = mix(mix(seed[first] + np.uint64(words)) + seed[to])
+                yield pd.DataFrame({"seed": pair.view(np.int64), "doc": doc[first], "at": at[first], "span": at[to] - at[first]})
+
+    shared = share(found)
+    pairs = shared.select("doc", "at", "seed").repartition("doc").sortWithinPartitions("doc", "at").mapInPandas(
+        find_pairs, "seed long, doc long, at int, span int"
+    )
+    matches = match(shared).unionAll(match(share(stage(pairs, "seed-pairs"))))
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["doc", "start", "end", "owner", "there", "till", "path"]
 
         def of(rows: pd.DataFrame) -> pd.DataFrame:
-            doc, owner, at, there = (rows[c].to_numpy() for c in ("doc", "owner", "at", "there"))
+            doc, owner, at, span, there, there_span = (rows[c].to_numpy().astype(int) for c in rows)
             edges = np.flatnonzero((np.diff(doc) != 0) | (np.diff(owner) != 0)) + 1
             out = []
             for a, b in zip(np.append(0, edges), np.append(edges, len(rows))):
-                if b - a > 1:
-                    for path in chains(at[a:b].astype(int), there[a:b].astype(int)):
+                if b - a > 1 or b > a and span[a]:
+                    # A pair matches at both of its seeds.
+                    here, home = (np.append(x[a:b], x[a:b] + y[a:b]) for x, y in ((at, span), (there, there_span)))
+                    for path in chains(here, home):
                         out.append((doc[a], path[0], path[-2], owner[a], path[2], path[-1] + path[-2] - path[-3], path))
             return pd.DataFrame(out, columns=columns)
 
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            whole = rows["doc"].to_numpy() != rows["doc"].iloc[-1] if len(rows) else []
-            yield of(rows[whole])
-            rest = rows[~whole] if len(rows) else None
-        if rest is not None:
-            yield of(rest)
+        yield from map(of, by_document(batches))
 
     chained = stage(
         matches.repartition("doc").sortWithinPartitions("doc", "owner").mapInPandas(

@@ -198,3 +198,12 @@ def test_passages_with_many_changes(spark):
     table = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
     got = sorted((r.doc_id, r.start, r.length, r.source_id, r.source_start) for r in passages.shared_passages(table).collect())
     assert got == [(2, 20, 60, 1, 50), (4, 0, 50, 3, 0), (4, 110, 50, 3, 110)]
+
+
+def test_passages_put_together_from_earlier_pieces(spark):
+    shared = numbered("p", 60)
+    parts = {1: shared[:30], 2: shared[30:], 5: shared, 9: shared}
+    rows = [(i, " ".join(numbered(f"a{i}x", 50) + part + numbered(f"b{i}x", 50))) for i, part in parts.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    (found,) = passages.shared_passages(table).collect()
+    assert (found.doc_id, found.start, found.length, found.source_id, found.source_start) == (9, 50, 60, 5, 50)
