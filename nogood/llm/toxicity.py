@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from nogood.session import stage
 
-#: Labelled rows to learn from, for each of the two labels.
+#: Labelled rows to learn from, for each of the two labels. This alone bounds the lexicon.
 SAMPLE_ROWS = 8000
 #: Lengths of word stems that may enter the lexicon.
 STEMS = (4, 5, 6)
@@ -127,7 +127,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     odds = F.log((F.col("bad") + 0.5) / total[1]) - F.log((F.col("good") + 0.5) / total.get(0, 1))
     strong = tally(entries).where(F.col("bad") >= LEAST_DOCS).withColumn("weight", odds).where(F.col("weight") >= LEAST_WEIGHT)
-    weights = {r.entry: r.weight for r in strong.orderBy(F.desc("weight"), "entry").limit(20_000).collect()}
+    weights = {r.entry: r.weight for r in strong.collect()}
     # An entry that starts with another one adds nothing, unless it says more.
     weights = {
         e: w for e, w in weights.items()
@@ -140,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         return {f" {words[i]} {words[i + 1]} " for i in range(len(words) - 1) if hit[i] or hit[i + 1]}
 
     harmless = tally(phrases).where(F.col("good") >= LEAST_DOCS).where(F.col("good") > 4 * F.col("bad"))
-    lexicon = Lexicon(weights, [r.entry for r in harmless.orderBy(F.desc("good"), "entry").limit(20_000).collect()])
+    lexicon = Lexicon(weights, [r.entry for r in harmless.collect()])
     scored = sample.select(F.lit(0).alias("id"), "text", "toxic")
     points = sorted((r.density, r.toxic) for r in densities(scored, lexicon, "toxic int").collect())
     lexicon.threshold = best_threshold([p[0] for p in points], [p[1] for p in points])

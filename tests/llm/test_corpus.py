@@ -207,3 +207,11 @@ def test_passages_put_together_from_earlier_pieces(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     (found,) = passages.shared_passages(table).collect()
     assert (found.doc_id, found.start, found.length, found.source_id, found.source_start) == (9, 50, 60, 5, 50)
+
+
+def test_lexicon_keeps_every_strong_word(spark):
+    # Made up: all toxic texts hold the same 21,000 words, "zzz" among them.
+    words = " ".join([*numbered("a", 21_000), "zzz"])
+    rows = [(i, words, 1) for i in range(5)] + [(i + 50, f"a fine day w{i}", 0) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert " zzz " in toxicity.fit(table.drop("toxic"), table.drop("text")).weights
