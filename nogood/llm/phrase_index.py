@@ -12,7 +12,7 @@ possible starts. With ``slop`` above zero a term may stand that many words
 away from its place, which finds near matches.
 
 Queries are taken in blocks of a fixed number of phrases, each block against
-the whole index.
+the whole index. The hits of a block are written before the next one is read.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from nogood.session import stage
 SLOTS = 1 << 20
 #: Positions left free between two documents.
 GAP = 256
-#: Phrases held by a task at once.
+#: Phrases held by the driver, and by a task, at once.
 BLOCK = 100_000
 
 SEGMENT = """segment long, ids array<long>, words array<int>, begins array<long>,
@@ -173,6 +173,9 @@ def contamination(
         for r in asked.where(block_of == block).toLocalIterator():
             queries[tuple(r.words)] += [r.item] if r.item is not None else []
         found = search(index, queries, slop)
+        if block:  # the first block lists documents without hits too
+            found = found.where(F.size("hits") > 0)
+        found = stage(found, "phrase-hits")
         results = found if results is None else results.unionAll(found)
     return (
         results.groupBy("segment", "at", "id")

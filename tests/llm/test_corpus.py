@@ -215,3 +215,12 @@ def test_lexicon_keeps_every_strong_word(spark):
     rows = [(i, words, 1) for i in range(5)] + [(i + 50, f"a fine day w{i}", 0) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     assert " zzz " in toxicity.fit(table.drop("toxic"), table.drop("text")).weights
+
+
+def test_phrase_hits_are_written_block_by_block(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(1, " ".join(numbered("word", 15, 20))), (2, "single")], "item_id long, text string")
+    whole = phrase_index.contamination(docs, items)
+    monkeypatch.setattr(phrase_index, "BLOCK", 2)
+    blocks = phrase_index.contamination(docs, items)
+    assert sorted(blocks.collect()) == sorted(whole.collect())
+    assert "MapInPandas" not in blocks._jdf.queryExecution().toString()  # no search is left to run
