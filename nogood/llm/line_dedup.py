@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from nogood.llm.linking import differing_bits, similar_components
 from nogood.session import stage
 
-SHINGLE = 9
+#: Characters in a shingle. One changed character alters so many shingles, which
+#: a line of 50 characters can bear at a similarity of 0.8.
+SHINGLE = 5
 #: The samples of a signature form a square of this side. Its rows, columns and
 #: one set of diagonals are the bands, which find 98 of 100 links at a
 #: similarity of 0.8 and all but 5 in 1,000 from 0.85.

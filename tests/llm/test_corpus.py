@@ -224,3 +224,10 @@ def test_phrase_hits_are_written_block_by_block(spark, docs, monkeypatch):
     blocks = phrase_index.contamination(docs, items)
     assert sorted(blocks.collect()) == sorted(whole.collect())
     assert "MapInPandas" not in blocks._jdf.queryExecution().toString()  # no search is left to run
+
+
+def test_short_lines_with_one_changed_character(spark):
+    line = "a cup of warm tea helps when rain falls on quiet green hills"  # the other one has a made-up typo
+    assert len(line) == 60
+    table = spark.createDataFrame([(1, line), (2, line.replace("when", "whem")), (3, "hills")], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in line_dedup.line_classes(table).collect()} == {1: True, 2: False, 3: True}
