@@ -20,6 +20,7 @@ from nogood.llm import (
     phrase_index,
     toxicity,
     url_filter,
+    word_pieces,
 )
 from nogood.sources.tables import read_table
 
@@ -104,3 +105,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = language_id.fold(F.col("doc_id"), 4) == 2
     model = language_id.fit(documents.where(~held_out))
     return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def word_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = word_pieces.encode(read_table(spark, data_dir, "documents"), model)
+    return word_pieces.decode(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
