@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nogood.llm import (
+    collocations,
     exact_dedup,
+    filter_audit,
     language_id,
     line_dedup,
     near_dedup,
@@ -117,3 +119,18 @@ def word_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    filters = filter_audit.text_filters(F.col("text"))
+    failed = filter_audit.failed_filters(
+        read_table(spark, data_dir, "documents"), filters, "E", read_table(spark, data_dir, "labels")
+    )
+    return filter_audit.audit(failed, "".join(filters) + "E")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language."""
+    phrases = collocations.frequent_phrases(read_table(spark, data_dir, "documents"), least=100)
+    return collocations.collocations(phrases, top=2000)
