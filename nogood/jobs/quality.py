@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.operators import clusters, incremental, profiling, quarantine
+from nogood.operators import clusters, incremental, profiling, publishing, quarantine
 from nogood.plans import violation_plan
 from nogood.plans.rule import Rule
 from nogood.session import run_dir
@@ -115,6 +115,18 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MOST_BAD_PERCENT = 1
+
+
+def timesheets_weekly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's delivery of timesheets, published if at most 1% of its rows
+    are bad and held back otherwise; both are written as tables."""
+    return publishing.publish(
+        _timesheets(spark, data_dir), "rid", "LoadedAt", BOOKING_KEY, bonus_below_hours(), MOST_BAD_PERCENT,
+        run_dir(spark, "timesheets_weekly_publish"),
+    )
+
+
 HOURS_BONUS_ORDER = (
     "¬(t0.timesheets.EmpID==t1.timesheets.EmpID"
     "^t0.timesheets.ProjID==t1.timesheets.ProjID"

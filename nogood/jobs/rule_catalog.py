@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nogood.functions import grammar
-from nogood.operators import rule_table
+from nogood.operators import rule_cover, rule_table
 from nogood.session import run_dir
 from nogood.sources.tables import read_table
 
@@ -107,3 +107,8 @@ def ingest_rules(rules: DataFrame, out_dir: str) -> DataFrame:
 def rules_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and validate every catalog rule; keep the good, quarantine the rest."""
     return ingest_rules(_rules(spark, data_dir), run_dir(spark, "rules_ingest"))
+
+
+def rules_redundant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rules that a more general rule covers, so that only the others need checking."""
+    return rule_cover.redundant_rules(_valid(spark, data_dir))

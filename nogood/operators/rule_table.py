@@ -183,27 +183,39 @@ def _mirror(mask: Column) -> Column:
     ).bitwiseOR(F.shiftright(mask.bitwiseAND(F.lit(4)), 2))
 
 
-def contradictory_rules(valid: DataFrame) -> DataFrame:
-    """``rule_id, contradictory``: some pair of references has no outcome that
-    all its predicates allow (a reference against itself allows only eq), so
-    the rule can never be violated. No chaining through third references.
+def allowed_outcomes(valid: DataFrame) -> DataFrame:
+    """``rule_id, left_variable, left_column, right_variable, right_column,
+    outcomes``: what all predicates on two references allow together.
+
+    One row per pair of references, the smaller one on the left. A reference
+    against itself allows only eq. No chaining through third references.
     """
     outcome = F.create_map(*[x for k, v in OUTCOMES.items() for x in (F.lit(k), F.lit(v))])
     preds = valid.select("rule_id", F.explode("predicates").alias("p"))
-    left = F.concat_ws(".", F.col("p.left_variable"), F.col("p.left_column"))
-    right = F.concat_ws(".", F.col("p.right_variable"), F.col("p.right_column"))
+    left = F.struct(F.col("p.left_variable").alias("variable"), F.col("p.left_column").alias("column"))
+    right = F.struct(F.col("p.right_variable").alias("variable"), F.col("p.right_column").alias("column"))
     mask = outcome[F.col("p.op")]
-    swapped = left > right
     oriented = preds.select(
         "rule_id",
         F.least(left, right).alias("a"),
         F.greatest(left, right).alias("b"),
-        F.when(swapped, _mirror(mask)).otherwise(mask).alias("mask"),
+        F.when(left > right, _mirror(mask)).otherwise(mask).alias("mask"),
     ).withColumn(
         "mask", F.when(F.col("a") == F.col("b"), F.col("mask").bitwiseAND(F.lit(2))).otherwise(F.col("mask"))
     )
-    per_pair = oriented.groupBy("rule_id", "a", "b").agg(F.bit_and("mask").alias("allowed"))
-    per_rule = per_pair.groupBy("rule_id").agg(F.max(F.col("allowed") == 0).alias("contradictory"))
+    return oriented.groupBy("rule_id", "a", "b").agg(F.bit_and("mask").alias("outcomes")).select(
+        "rule_id",
+        F.col("a.variable").alias("left_variable"), F.col("a.column").alias("left_column"),
+        F.col("b.variable").alias("right_variable"), F.col("b.column").alias("right_column"),
+        "outcomes",
+    )
+
+
+def contradictory_rules(valid: DataFrame) -> DataFrame:
+    """``rule_id, contradictory``: some pair of references has no outcome that
+    all its predicates allow, so the rule can never be violated.
+    """
+    per_rule = allowed_outcomes(valid).groupBy("rule_id").agg(F.max(F.col("outcomes") == 0).alias("contradictory"))
     return valid.select("rule_id").join(per_rule, "rule_id", "left").select(
         "rule_id", F.coalesce("contradictory", F.lit(False)).alias("contradictory")
     )
