@@ -23,15 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nogood.functions import grammar
-from nogood.operators.rule_table import allowed_outcomes
+from nogood.operators.rule_table import MIRRORED, allowed_outcomes
 from nogood.session import stage
 
 #: What a rule says: ``(variable, column, variable, column, outcomes)`` per pair of references.
 Terms = list[tuple[str, str, str, str, int]]
 
-#: A set of outcomes seen from the other side: less (1) and greater (4) change places.
-MIRRORED = [0, 4, 2, 6, 1, 5, 3, 7]
-
 
 def covers(general: Terms, special: Terms) -> bool:
     """Whether ``general`` forbids all that ``special`` forbids.

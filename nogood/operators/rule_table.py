@@ -174,6 +174,8 @@ def column_usage(valid: DataFrame) -> DataFrame:
 # Outcomes of comparing left against right, as bits: lt = 1, eq = 2, gt = 4.
 # Each operator allows a set of outcomes.
 OUTCOMES = {"==": 2, "<>": 5, "<": 1, "<=": 3, ">": 4, ">=": 6}
+# Each set of outcomes seen from the other side: lt and gt change places.
+MIRRORED = (0, 4, 2, 6, 1, 5, 3, 7)
 
 
 def _mirror(mask: Column) -> Column:
