@@ -17,11 +17,11 @@ one space.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ NEW = 1 << 30
 STRIP = 512
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _letters(text: str) -> np.ndarray:
@@ -176,7 +176,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
 def has_letter(text: Column) -> Column:
     """Whether a language can be told at all; null for null texts."""
-    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+    return text.rlike(r"\p{L}")
 
 
 def fold(id_col: Column, folds: int) -> Column:

@@ -15,6 +15,7 @@ with the partition. A null or empty text is just its end token.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -38,6 +39,10 @@ PIECES = """id long, start long, length long, ids_crc32 long, doc_tokens long,
     sequence_id long, offset long"""
 
 
+#: White space as Unicode has it, so long a run of it that matching it would exhaust the encoder's stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+
+
 class Encoder:
     """Token ids of texts, by a byte-level BPE vocabulary in tiktoken's format."""
 
@@ -59,7 +64,12 @@ class Encoder:
             self.begins[rank] = token.startswith((b" ", b"\n"))
 
     def encode(self, text: str | None) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text or "", allowed_special="all")
+        text = text or ""
+        # Only the last character of a run of white space can belong to the word after it.
+        cuts = [m.end() - 1 for m in _LONG_SPACE.finditer(text) if m.end() < len(text)]
+        parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        ids = [self.encoding.encode_to_numpy(part, allowed_special="all") for part in parts]
+        return ids[0] if len(ids) == 1 else np.concatenate(ids)
 
 
 def cut_points(ids: np.ndarray, doc_ends: np.ndarray, encoder: Encoder, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -107,7 +107,8 @@ def test_packing_round_trip(docs):
     folder, special = os.environ["TOKENIZER_DIR"], {"<|endoftext|>": 50256}
     encoder = packing.Encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"), special)
     other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    for text in ("a  b \n\n c\t", "it's 3.14\u00a0x", "end<|endoftext|>of", "日本語 Ünï", ""):
+    for text in ("a  b \n\n c\t", "it's 3.14\u00a0x", "end<|endoftext|>of", "日本語 Ünï", "",
+                 "a" + " " * 1_200_000 + "word", "\n\u3000" * 5_000 + " b" + "\t" * 9_000):
         assert encoder.encode(text).tolist() == other.encode(text, add_special_tokens=False).ids
     sequences, seen = {}, {}
     texts = {r.doc_id: np.append(encoder.encode(r.text), np.uint32(1)) for r in docs.collect()}
@@ -139,11 +140,11 @@ def test_best_cuts_against_all_choices():
 
 def test_languages(spark):
     rows = [(i, t, lang) for lang, words in (("aa", "mola ketu rani"), ("bb", "stri vlok zhun"))
-            for i, t in enumerate([words] * 5)] + [(90, "Ketu, RANI mola!", None), (91, "12 %", None), (92, None, "aa")]
+            for i, t in enumerate([words] * 5)] + [(90, "Ketu, RANI mola!", None), (91, "12 %", None), (92, None, "aa"), (93, "½ ² ① Ⅷ", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in language_id.identify(table, language_id.fit(table)).collect()}
     assert got[90].lang_pred == "aa" and got[90].score > 0.3
-    assert got[91].lang_pred == got[92].lang_pred == "und"
+    assert got[91].lang_pred == got[92].lang_pred == got[93].lang_pred == "und"
 
 
 def test_languages_of_long_texts(spark):
