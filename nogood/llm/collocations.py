@@ -38,7 +38,7 @@ from nogood.llm.words import slices
 from nogood.session import stage
 
 #: Characters of text in a block, about.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 21
 #: Distinct pairs per block that one merge gets, about, summed over blocks.
 MERGED_PAIRS = 1 << 20
 #: Tasks among which the phrases of a language are ranked first.
@@ -118,7 +118,7 @@ def _pairs_at(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _renumbered(cells: DataFrame, found: DataFrame, keys_at) -> DataFrame:
-    """``block, codes`` with the ids in ``found`` in place of the keys they name, and 0 elsewhere."""
+    """``block, codes`` with the ids in ``found`` in place of the keys they name, and 0 between them."""
 
     def run(cells: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if cells.empty or found.empty:  # no frequent phrase is left in this block
@@ -133,6 +133,7 @@ def _renumbered(cells: DataFrame, found: DataFrame, keys_at) -> DataFrame:
         hit = known[place] == keys
         new = np.zeros(len(codes), np.int32)
         new[at[hit]] = ids[place[hit]]
+        new = new[(new != 0) | (np.append(0, new[:-1]) != 0)]  # one 0 parts phrases as well as many do
         return pd.DataFrame({"block": cells["block"], "codes": [new]})
 
     found = found.select(F.col("block").alias("within"), "keys", "ids")
