@@ -140,14 +140,14 @@ def audit(failed: DataFrame, names: str) -> DataFrame:
     def total(what: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(what)).otherwise(0))
 
-    effects = cases.groupBy("part", "own", "before").agg(
+    effects = stage(cases.groupBy("part", "own", "before").agg(
         total("n", ~gone & ~caught).alias("kept"),
         total("n", ~gone & caught).alias("removed"),
         total("n", gone & caught).alias("redundant"),
         total("n", F.expr("fails = own")).alias("unique_fails"),
         total("good", ~gone & caught).alias("good_lost"),
         total("toxic", ~gone & caught).alias("toxic_lost"),
-    )
+    ), "filter-effects")
     bit = {name: 1 << i for i, name in enumerate(names)}
     steps = [
         ("".join(order), step + 1, bit[name], sum(bit[earlier] for earlier in order[:step]))
