@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nogood.operators.rule_table import MIRRORED, OUTCOMES
+from nogood.functions.grammar import MIRRORED, OUTCOMES
 
 #: Pairs of rows to compare, at least.
 PAIRS = 20_000_000

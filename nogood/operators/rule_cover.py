@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nogood.functions import grammar
-from nogood.operators.rule_table import MIRRORED, allowed_outcomes
+from nogood.functions.grammar import MIRRORED
+from nogood.operators.rule_table import allowed_outcomes
 from nogood.session import stage
 
 #: What a rule says: ``(variable, column, variable, column, outcomes)`` per pair of references.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nogood.functions import grammar
+from nogood.functions.grammar import OUTCOMES
 
 PREDICATE_COLUMNS = [
     "rule_id", "pos",
@@ -171,18 +172,8 @@ def column_usage(valid: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- contradictions
 
-# Outcomes of comparing left against right, as bits: lt = 1, eq = 2, gt = 4.
-# Each operator allows a set of outcomes.
-OUTCOMES = {"==": 2, "<>": 5, "<": 1, "<=": 3, ">": 4, ">=": 6}
-# Each set of outcomes seen from the other side: lt and gt change places.
-MIRRORED = (0, 4, 2, 6, 1, 5, 3, 7)
-
-
 def _mirror(mask: Column) -> Column:
-    """Swap the lt and gt bits: the outcomes seen from the other side."""
-    return (mask.bitwiseAND(F.lit(2))).bitwiseOR(
-        F.shiftleft(mask.bitwiseAND(F.lit(1)), 2)
-    ).bitwiseOR(F.shiftright(mask.bitwiseAND(F.lit(4)), 2))
+    return F.array(*[F.lit(m) for m in grammar.MIRRORED])[mask]
 
 
 def allowed_outcomes(valid: DataFrame) -> DataFrame:

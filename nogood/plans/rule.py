@@ -82,6 +82,10 @@ class Predicate:
         return f"{self.left.text(with_table)}{sep}{self.op}{sep}{self.right.text(with_table)}"
 
 
+#: Both references of a comparison, ``(variable, column)``, the smaller first, and the outcomes allowed.
+Terms = dict[tuple[tuple[str, str], tuple[str, str]], int]
+
+
 def _ref(var: str, s1: str, s2: str, s3: str | None) -> Ref:
     if s3:
         return Ref(var, f"{s1}.{s2}", s3)
@@ -178,6 +182,23 @@ class Rule:
     def is_single_table(self) -> bool:
         return len(self.tables) == 1
 
+    def merged_terms(self) -> Terms | None:
+        """What the predicates on the same references allow together.
+
+        None if that is nothing: such a rule is never violated. Only for
+        rules without constants.
+        """
+        terms: Terms = {}
+        for p in self.predicates:
+            a, b = ((r.variable, r.column) for r in (p.left, p.right))
+            outcomes = grammar.OUTCOMES[p.op]
+            if a > b:
+                a, b, outcomes = b, a, grammar.MIRRORED[outcomes]
+            terms[a, b] = terms.get((a, b), 7) & outcomes
+            if a == b:
+                terms[a, b] &= grammar.OUTCOMES["=="]
+        return None if 0 in terms.values() else terms
+
     def label(self) -> str:
         """Rule text without table names, spaced: ``¬(t0.A == t1.A ^ t0.B <> t1.B)``."""
         body = " ^ ".join(p.text(with_table=False, spaced=True) for p in self.predicates)

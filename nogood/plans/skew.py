@@ -83,6 +83,10 @@ def hot_keys(side: DataFrame, keys: list[str], opts: SkewOptions) -> DataFrame |
     sampled = side.where(not_null).select(*[F.col(_q(k)) for k in keys])
     if fraction < 1.0:
         sampled = sampled.sample(withReplacement=False, fraction=fraction, seed=opts.seed)
+    # Few tables have a hot key. A sketch, which never counts too low, tells without a shuffle.
+    largest = sampled.agg(F.call_function("approx_top_k", F.xxhash64(*sampled.columns), F.lit(1)).alias("k")).first()["k"]
+    if not largest or largest[0]["count"] / fraction <= opts.hot_key_rows / 2:
+        return None
     counts = (
         sampled.groupBy(*[F.col(_q(k)) for k in keys])
         .agg((F.count(F.lit(1)) / F.lit(fraction)).alias("rows"))

@@ -44,6 +44,10 @@ from nogood.plans.rule import Const, Predicate, Ref, Rule, RuleValidationError
 SQL_OPERATORS = {"==": "=", "<>": "<>", "<": "<", "<=": "<=", ">": ">", ">=": ">="}
 
 
+#: Column name of a value derived from each row.
+DERIVED = "derived"
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -108,12 +112,16 @@ def build(
     skew_options: skew.SkewOptions | None = None,
     hot_key_cache: dict | None = None,
     bind: dict[str, DataFrame] | None = None,
+    derived: Column | None = None,
 ) -> DataFrame:
     """The violations of ``rule`` as a lazy DataFrame.
 
     ``bind`` maps variables to DataFrames of their own (rows of one table
     split in parts, say), overriding the table the rule names.
 
+    ``derived`` is worked out once per row of a table, before any join, and
+    returned as ``<variable>_derived`` in place of the row's columns.
+
     ``hot_key_cache`` lets several plans over the same tables share one hot-key
     count per table and key (see :mod:`nogood.plans.skew`).
 
@@ -142,6 +150,8 @@ def build(
                 raise RuleValidationError(f"no column {row_id!r} in {rule.table_of(v)!r}")
 
     outputs = output_columns(rule, frames, all_columns, row_id)
+    if derived is not None:
+        outputs = {v: [] if row_id is None else [row_id] for v in variables}
     needed: dict[str, dict[str, None]] = {v: dict.fromkeys(outputs[v]) for v in variables}
     for p in rule.predicates:
         for r in p.refs():
@@ -158,7 +168,10 @@ def build(
         chosen = [f"{_q(c)} AS {_q(out_name(v, c))}" for c in needed[v]]
         if split and _has_file_rows(frames[v]):
             chosen.append(f"xxhash64(_metadata.file_path, _metadata.row_index) AS {_q(_ROW + v)}")
-        side = frames[v].selectExpr(*chosen)
+        if derived is None:
+            side = frames[v].selectExpr(*chosen)
+        else:
+            side = frames[v].select(*[F.expr(c) for c in chosen], derived.alias(out_name(v, DERIVED)))
         own = [p for p in pending if p.variables() <= {v}]
         cond = _conjunction([predicate_sql(p) for p in own])
         if cond is not None:
@@ -184,8 +197,11 @@ def build(
             plan = _product(plan, sides[nxt], opts)
         bound.add(nxt)
 
+    if derived is not None:
+        outputs = {v: [*outputs[v], DERIVED] for v in variables}
     selected = [_q(out_name(v, c)) for v in variables for c in outputs[v]]
-    result = plan.selectExpr(*selected)
+    as_is = len(variables) == 1 and not split and list(needed[variables[0]]) == outputs[variables[0]]
+    result = plan if as_is else plan.selectExpr(*selected)
     if label:
         result = result.withColumn("rule", F.lit(rule.label()))
     return result
@@ -373,7 +389,7 @@ def _hot_keys(source: DataFrame, keys: list[str], opts: skew.SkewOptions, cache:
     """
     memo = (id(source), tuple(keys))
     if memo not in cache:
-        cache[memo] = skew.hot_keys(source, keys, opts) if _may_have_hot_keys(source, opts, cache) else None
+        cache[memo] = skew.hot_keys(source, keys, opts)
     return cache[memo]
 
 
