@@ -1,10 +1,11 @@
-"""Estimated sizes of an expensive rule's violation set on the planet catalog."""
+"""Sizes of an expensive rule's violation set on the planet catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nogood.operators import estimates
+from nogood.operators import catalog_check, estimates
 from nogood.plans.rule import Rule
 from nogood.sources.tables import read_table
 
@@ -17,9 +18,10 @@ MOONS_PERIOD_TYPE = (
 
 
 def approx_violation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of violating ordered pairs, within 5% at 95% confidence."""
+    """Number of violating ordered pairs, counted without forming them."""
     planets = read_table(spark, data_dir, "exoplanets")
-    return estimates.estimate_pairs(Rule.parse(MOONS_PERIOD_TYPE), planets)
+    counted = catalog_check.count_violations(Rule.parse(MOONS_PERIOD_TYPE), lambda _: planets)
+    return counted.select(F.col("violations").cast("double").alias("violations"))
 
 
 def approx_violating_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 A rule with no equality predicate compares every row with every other row.
 For a count, most of that work can be skipped:
 
-* the number of violating pairs is ``n`` times the mean *degree* of a row
-  (how many rows it violates the rule with as ``t0``). A uniform sample of
+* the number of violating pairs is the number of rows that can stand for ``t0``
+  times their mean *degree* (how many rows one violates the rule with). A uniform sample of
   probe rows is compared with the whole table, giving exact degrees for the
   probes; the sample grows until the 95% interval of the mean is within the
   requested relative error;
@@ -89,9 +89,9 @@ def estimate_pairs(rule: Rule, df: DataFrame, opts: EstimateOptions = EstimateOp
     sampled degrees are all zero and the sample is the whole table.
     """
     spark = df.sparkSession
-    n = df.count()
     left, right, cond = _sides(rule, df)
-    if n <= opts.max_probes:
+    n = left.count()  # probes are drawn from the rows that pass the first variable's own predicates
+    if max(n, right.count()) <= opts.max_probes:
         # Small enough for an exact count: the table side is bounded by the
         # probe limit, so it may be broadcast; no per-probe grouping needed.
         streamed = violation_plan.spread_streamed(right, n, plan_rows=n)

@@ -1,6 +1,6 @@
 """Estimates are exact on small tables and within 5% when sampling."""
 
-from nogood.jobs.estimates import MOONS_PERIOD_TYPE
+from nogood.jobs.estimates import MOONS_PERIOD_TYPE, approx_violation_pairs
 from nogood.operators import estimates
 from nogood.plans.rule import Rule
 
@@ -20,7 +20,9 @@ def test_exact_on_small_tables(spark, odd):
     planets = spark.read.parquet(f"{odd}/exoplanets.parquet")
     con = duck(odd)
     rule = Rule.parse(MOONS_PERIOD_TYPE)
-    assert estimates.estimate_pairs(rule, planets).collect()[0][0] == con.execute(PAIRS_SQL).fetchone()[0]
+    pairs = con.execute(PAIRS_SQL).fetchone()[0]
+    assert estimates.estimate_pairs(rule, planets).collect()[0][0] == pairs
+    assert approx_violation_pairs(spark, odd).collect()[0][0] == pairs
     assert estimates.estimate_involved_rows(rule, planets, "rid").collect()[0][0] == con.execute(ROWS_SQL).fetchone()[0]
 
 
@@ -34,3 +36,14 @@ def test_sampled_within_five_percent(spark, sf001):
     got_rows = estimates.estimate_involved_rows(rule, planets, "rid", opts).collect()[0][0]
     assert abs(got_pairs - exact_pairs) <= 0.05 * exact_pairs
     assert abs(got_rows - exact_rows) <= 0.05 * exact_rows
+
+
+def test_estimate_of_a_rule_with_a_row_filter(spark):
+    table = spark.createDataFrame([(i, i % 10) for i in range(3000)], "a int, b int")
+    rule = Rule.parse("¬(t0.t.a<t1.t.a^t0.t.a<t0.t.b)")
+    exact = sum(2999 - a for a in range(3000) if a < a % 10)
+    assert estimates.estimate_pairs(rule, table).collect()[0][0] == exact
+    few = estimates.EstimateOptions(first_probes=500, max_probes=2500)
+    rule_with_filter = Rule.parse("¬(t0.t.a>=t1.t.b^t0.t.a>t0.t.b)")
+    exact = sum(300 * min(a + 1, 10) for a in range(3000) if a > a % 10)
+    assert abs(estimates.estimate_pairs(rule_with_filter, table, few).collect()[0][0] - exact) <= 0.05 * exact
