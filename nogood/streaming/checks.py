@@ -12,8 +12,9 @@ and restarted on the same checkpoint they neither lose nor repeat output.
   is dropped at its second arrival. Each pair is emitted once, when its
   later row arrives, into a file sink (exactly-once through its log).
 * :func:`start_weekly_counts` counts rows per event week, dropping rows that
-  arrive more than the allowed delay after their week; the watermark on the
-  week lets Spark forget weeks that can no longer change.
+  arrive more than the allowed delay after their week. It remembers two numbers
+  per week and needs no watermark. One would follow the latest week seen, so
+  a single row dated far ahead would make all others late.
 """
 
 from __future__ import annotations
@@ -52,14 +53,6 @@ def start_row_quarantine(stream: DataFrame, violates: Column, clean_path: str,
     return _trigger(writer, available_now).start()
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Everything written by per-batch sinks, without the batch column."""
-    if not os.path.exists(path.replace("file:", "", 1)) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
-
-
 def start_pair_check(stream: DataFrame, keys: list[str], row_id: str, arrival: str,
                      sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pairs of different row ids with equal non-NULL ``keys``, each emitted
@@ -103,19 +96,15 @@ def start_weekly_counts(stream: DataFrame, week: str, arrival: str, violates: Co
     starts. Updated weeks are written per batch; :func:`latest_weekly_counts`
     reads the final value of each week.
     """
-    week_ts = F.col(week).cast("timestamp")
     on_time = F.col(arrival) <= F.col(week).cast("timestamp_ntz") + F.expr(f"INTERVAL {max_delay_days} DAYS")
     counted = (
         stream.where(on_time)
-        .withColumn("__week_ts", week_ts)
-        .withWatermark("__week_ts", f"{max_delay_days} days")
         .withColumn("__violates", F.coalesce(violates, F.lit(False)))
-        .groupBy("__week_ts", week)
+        .groupBy(week)
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
             F.count(F.when(F.col("__violates"), F.lit(1))).cast("bigint").alias("violating"),
         )
-        .drop("__week_ts")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
