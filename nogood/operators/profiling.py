@@ -10,6 +10,7 @@ one counter, not a third of the table in one task or a quadratic pair list.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -240,29 +241,28 @@ def approximate_dependencies(df: DataFrame, columns: list[str]) -> DataFrame:
     g3 is the fraction of rows (with both values non-NULL, copies included)
     to remove for ``lhs -> rhs`` to hold: ``(n - sum over lhs values of the
     count of its most frequent rhs) / n``, or 0 when n is 0.
+
+    All pairs of columns are grouped in one scan (grouping sets). Values go on
+    as text, which tells those of one column apart.
     """
-    parts = []
-    for lhs in columns:
-        for rhs in columns:
-            if lhs == rhs:
-                continue
-            per_value = (
-                df.where(F.col(_q(lhs)).isNotNull() & F.col(_q(rhs)).isNotNull())
-                .groupBy(_q(lhs), _q(rhs))
-                .agg(F.count(F.lit(1)).alias("n"))
-            )
-            per_lhs = per_value.groupBy(_q(lhs)).agg(F.sum("n").alias("n"), F.max("n").alias("kept"))
-            total = per_lhs.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-                F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"),
-            )
-            parts.append(
-                total.select(
-                    F.lit(lhs).alias("lhs"),
-                    F.lit(rhs).alias("rhs"),
-                    F.when(F.col("n") == 0, F.lit(0.0))
-                    .otherwise((F.col("n") - F.col("kept")) / F.col("n"))
-                    .alias("g3"),
-                )
-            )
-    return reduce(DataFrame.unionAll, parts)
+    bit = {c: 1 << (len(columns) - 1 - i) for i, c in enumerate(columns)}  # set in grouping_id() for a column left out
+    pairs = {sum(bit.values()) - bit[a] - bit[b]: (a, b) for a, b in combinations(columns, 2)}
+    groups = df.groupingSets([[F.col(_q(c)) for c in pair] for pair in pairs.values()], *[F.col(_q(c)) for c in columns]).agg(
+        F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__pair")
+    )
+    sides = None
+    for gid, (a, b) in pairs.items():
+        both = F.array(*[
+            F.struct(F.lit(lhs).alias("lhs"), F.lit(rhs).alias("rhs"), F.col(_q(lhs)).cast("string").alias("value"))
+            for lhs, rhs in ((a, b), (b, a))
+        ])
+        chosen = (F.col("__pair") == gid) & F.col(_q(a)).isNotNull() & F.col(_q(b)).isNotNull()
+        sides = F.when(chosen, both) if sides is None else sides.when(chosen, both)
+    per_lhs = groups.select(F.explode(sides).alias("d"), "__n").groupBy("d.lhs", "d.rhs", "d.value").agg(
+        F.sum("__n").alias("n"), F.max("__n").alias("kept")
+    )
+    found = per_lhs.groupBy("lhs", "rhs").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"))
+    listed = df.sparkSession.createDataFrame(list(permutations(columns, 2)), "lhs string, rhs string")
+    return listed.join(found, ["lhs", "rhs"], "left").select(
+        "lhs", "rhs", F.coalesce((F.col("n") - F.col("kept")) / F.col("n"), F.lit(0.0)).alias("g3")
+    )
