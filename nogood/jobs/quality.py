@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.operators import clusters, incremental, profiling, publishing, quarantine
+from nogood.operators import answer_ranges, clusters, incremental, profiling, publishing, quarantine
 from nogood.plans import violation_plan
 from nogood.plans.rule import Rule
 from nogood.session import run_dir
@@ -88,6 +88,13 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.clusters(_employees(spark, data_dir), "rid", [["ID"], ["Name", "Department"]])
 
 
+def department_payroll_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff and payroll per department, as ranges that hold whichever of the
+    records that share an employee number is the right one."""
+    ranges = answer_ranges.ranges_by_group(_employees(spark, data_dir), "rid", "ID", "Department", "Salary")
+    return ranges.toDF("Department", "staff_low", "staff_high", "payroll_low", "payroll_high")
+
+
 # ----------------------------------------------------------------- bookings
 
 
