@@ -6,11 +6,11 @@ and restarted on the same checkpoint they neither lose nor repeat output.
 * :func:`start_row_quarantine` is stateless. Each micro-batch writes its
   clean and quarantined rows into folders named after the batch id, with
   overwrite, so a batch replayed after a failure replaces its own output.
-* :func:`start_pair_check` joins the stream with itself on the rule's key.
-  Without a watermark the join remembers every row, so a row that arrives
-  months late is still paired with everything before it; a repeated row id
-  is dropped at its second arrival. Each pair is emitted once, when its
-  later row arrives, into a file sink (exactly-once through its log).
+* :func:`start_pair_check` joins each micro-batch with all rows before it on the
+  rule's key. Those are kept as a table, not in the executors' memory, so a row
+  that arrives months late is still paired with everything before it; a repeated
+  row id is dropped at its second arrival. Each pair is written once, by the batch
+  that brings its second row; a replayed batch replaces its rows and pairs.
 * :func:`start_weekly_counts` counts rows per event week, dropping rows that
   arrive more than the allowed delay after their week. It remembers two numbers
   per week and needs no watermark. One would follow the latest week seen, so
@@ -54,36 +54,35 @@ def start_row_quarantine(stream: DataFrame, violates: Column, clean_path: str,
 
 
 def start_pair_check(stream: DataFrame, keys: list[str], row_id: str, arrival: str,
-                     sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pairs of different row ids with equal non-NULL ``keys``, each emitted
+                     sink: str, history: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pairs of different row ids with equal non-NULL ``keys``, each written
     once as ``earlier_<row_id>, later_<row_id>, keys...``.
 
     ``earlier`` is the row that arrived first: smaller ``arrival``, ties by
-    smaller id.
+    smaller id. ``history`` is the folder of the rows seen so far.
     """
-    not_null = F.lit(True)
+    rows = stream.select(row_id, arrival, *keys)
     for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    rows = stream.where(not_null).select(row_id, arrival, *keys).dropDuplicates([row_id])
-    left = rows.select(*[F.col(c).alias(f"l_{c}") for c in rows.columns])
-    right = rows.select(*[F.col(c).alias(f"r_{c}") for c in rows.columns])
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (F.col(f"l_{k}") == F.col(f"r_{k}"))
-    earlier = (F.col(f"l_{arrival}") < F.col(f"r_{arrival}")) | (
-        (F.col(f"l_{arrival}") == F.col(f"r_{arrival}")) & (F.col(f"l_{row_id}") < F.col(f"r_{row_id}"))
-    )
-    pairs = left.join(right, cond & earlier, "inner").select(
-        F.col(f"l_{row_id}").alias(f"earlier_{row_id}"),
-        F.col(f"r_{row_id}").alias(f"later_{row_id}"),
-        *[F.col(f"l_{k}").alias(k) for k in keys],
-    )
-    writer = (
-        pairs.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
+        rows = rows.where(F.col(k).isNotNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def seen() -> DataFrame:
+            return batch.sparkSession.read.parquet(history).where(F.col(BATCH_COLUMN) <= batch_id)
+
+        new = batch.dropDuplicates([row_id])
+        if batch_id:
+            new = new.join(seen().where(F.col(BATCH_COLUMN) < batch_id), row_id, "left_anti")
+        new.write.mode("overwrite").parquet(os.path.join(history, f"{BATCH_COLUMN}={batch_id}"))
+        one, other = F.struct(arrival, row_id).alias("one"), F.struct(arrival, row_id).alias("other")
+        arrived = seen().where(F.col(BATCH_COLUMN) == batch_id).select(*keys, one)
+        pairs = arrived.join(seen().select(*keys, other, (F.col(BATCH_COLUMN) < batch_id).alias("known")), keys)
+        pairs.where("known or other < one").select(
+            F.least("one", "other")[row_id].alias(f"earlier_{row_id}"),
+            F.greatest("one", "other")[row_id].alias(f"later_{row_id}"),
+            *keys,
+        ).write.mode("overwrite").parquet(os.path.join(sink, f"{BATCH_COLUMN}={batch_id}"))
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 

@@ -26,3 +26,16 @@ def test_a_week_far_ahead_makes_no_other_row_late(spark, tmp_path):
         query.awaitTermination()
     counts = {r.week: (r.rows, r.violating) for r in checks.latest_weekly_counts(spark, sink, "week").collect()}
     assert counts == {row(0, 0)[0]: (2, 0), row(1, 0)[0]: (2, 1), row(500, 0)[0]: (1, 1)}
+
+
+def test_pairs_with_rows_of_earlier_batches(spark, tmp_path):
+    # Made up: row 1 comes again, row 4 arrived before row 3 but is delivered later, row 5 has no key.
+    deliveries = [[(1, 1, "a"), (2, 2, "a"), (3, 9, "b")], [(1, 1, "a"), (4, 3, "b"), (5, 4, None)], [(6, 5, "a"), (7, 6, "c")]]
+    source, sink, history = (str(tmp_path / name) for name in ("arrivals", "pairs", "rows"))
+    for delivery in deliveries:
+        spark.createDataFrame(delivery, "id long, at int, k string").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("id long, at int, k string").parquet(source)
+        checks.start_pair_check(stream, ["k"], "id", "at", sink, history, str(tmp_path / "checkpoint")).awaitTermination()
+    pairs = sorted((r.earlier_id, r.later_id, r.k) for r in spark.read.parquet(sink).collect())
+    assert pairs == [(1, 2, "a"), (1, 6, "a"), (2, 6, "a"), (4, 3, "b")]
+    assert spark.read.parquet(history).count() == 6
