@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows whose keys one task counts, about.
+TASK_ROWS = 1_000_000
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -159,10 +163,14 @@ def key_counts(df: DataFrame, keys: list[str], row_id: str) -> DataFrame:
     """Per key held by two or more distinct ids: ``rows`` and ``distinct_rids``.
 
     Rows with a NULL key column are ignored. The key rule's violation count
-    for a key is ``rows^2``.
+    for a key is ``rows^2``. The keys are dealt over more tasks the more rows
+    there are, so none holds many of them.
     """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_ROWS)
     return (
         df.where(_all_not_null(keys))
+        .select(*keys, row_id)
+        .repartition(tasks, *keys)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),

@@ -4,6 +4,7 @@ import pytest
 
 from nogood.jobs import quality
 from nogood.jobs.sql import load
+from nogood.operators import profiling
 
 from oracle import assert_same_rows, duck
 
@@ -35,3 +36,11 @@ def test_repeated_loads_change_nothing(spark, odd, tmp_path):
     first = sorted(quality.violations_merge(spark, odd, store).collect())
     assert first and sorted(quality.violations_merge(spark, odd, store).collect()) == first
     assert spark.read.parquet(store).count() == len(first)
+
+
+def test_more_rows_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "TASK_ROWS", 10)
+    rows = spark.range(400).selectExpr("id as rid", "id div 2 as k")
+    counts = profiling.key_counts(rows, ["k"], "rid")
+    assert counts.rdd.getNumPartitions() == 40
+    assert counts.count() == 200
