@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from nogood.operators.violations import violations
+from nogood.plans import zones
 from nogood.plans.skew import SkewOptions
 
 PLAIN = SkewOptions(theta_broadcast_rows=10**9)
@@ -88,6 +89,23 @@ def test_ordered_columns_meet_few_rows(spark):
     assert found.count() == 999
 
 
+def test_blocks_follow_the_columns_that_agree(spark, monkeypatch):
+    # a and b rise together but for one row; the column that the rule names first follows neither.
+    met = []
+
+    def stage(df, name, write=zones.stage):
+        written = write(df, name)
+        met.extend([written.count()] if name == "block-pairs" else [])
+        return written
+
+    monkeypatch.setattr(zones, "stage", stage)
+    table = spark.range(10_000).selectExpr("id * 7919 % 10007 AS c", "id AS a", "IF(id = 5000, 4000, id) AS b")
+    found = violations(table, "¬(t0.r.c>t1.r.c^t0.r.a<t1.r.a^t0.r.b>t1.r.b)", skew_options=ZONED).count()
+    c = [i * 7919 % 10007 for i in range(10_000)]
+    assert found == sum(c[i] > c[5000] for i in range(4001, 5000))
+    assert met[0] < 500  # of 10,000 pairs of blocks
+
+
 def test_broadcast_theta_join_spreads_streamed_rows(spark, table):
     # A tiny file split can hold many comparisons: once the pair count passes
     # the threshold the streamed side is dealt over several tasks.
