@@ -5,7 +5,8 @@ and restarted on the same checkpoint they neither lose nor repeat output.
 
 * :func:`start_row_quarantine` is stateless. Each micro-batch writes its
   clean and quarantined rows into folders named after the batch id, with
-  overwrite, so a batch replayed after a failure replaces its own output.
+  overwrite, so a batch replayed after a failure replaces its own output. The
+  arriving rows are read once for each of the two, and never held in memory.
 * :func:`start_pair_check` joins each micro-batch with all rows before it on the
   rule's key. Those are kept as a table, not in the executors' memory, so a row
   that arrives months late is still paired with everything before it; a repeated
@@ -40,14 +41,10 @@ def start_row_quarantine(stream: DataFrame, violates: Column, clean_path: str,
     flagged = stream.withColumn("__violates", F.coalesce(violates, F.lit(False)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for path, keep in ((quarantine_path, F.col("__violates")), (clean_path, ~F.col("__violates"))):
-                batch.where(keep).drop("__violates").write.mode("overwrite").parquet(
-                    os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
-                )
-        finally:
-            batch.unpersist()
+        for path, keep in ((quarantine_path, F.col("__violates")), (clean_path, ~F.col("__violates"))):
+            batch.where(keep).drop("__violates").write.mode("overwrite").parquet(
+                os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
+            )
 
     writer = flagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

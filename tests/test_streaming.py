@@ -39,3 +39,14 @@ def test_pairs_with_rows_of_earlier_batches(spark, tmp_path):
     pairs = sorted((r.earlier_id, r.later_id, r.k) for r in spark.read.parquet(sink).collect())
     assert pairs == [(1, 2, "a"), (1, 6, "a"), (2, 6, "a"), (4, 3, "b")]
     assert spark.read.parquet(history).count() == 6
+
+
+def test_quarantine_holds_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    held = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *_: held.append(self) or self)
+    source, clean, quarantine = (str(tmp_path / name) for name in ("arrivals", "clean", "quarantine"))
+    spark.range(10).selectExpr("id", "nullif(id, 3) % 2 = 1 AS bad").write.parquet(source)
+    stream = spark.readStream.schema("id long, bad boolean").parquet(source)
+    checks.start_row_quarantine(stream, F.col("bad"), clean, quarantine, str(tmp_path / "checkpoint")).awaitTermination()
+    ids = [sorted(r.id for r in spark.read.parquet(path).collect()) for path in (clean, quarantine)]
+    assert ids == [[0, 2, 3, 4, 6, 8], [1, 5, 7, 9]] and not held
