@@ -13,9 +13,10 @@ and restarted on the same checkpoint they neither lose nor repeat output.
   row id is dropped at its second arrival. Each pair is written once, by the batch
   that brings its second row; a replayed batch replaces its rows and pairs.
 * :func:`start_weekly_counts` counts rows per event week, dropping rows that
-  arrive more than the allowed delay after their week. It remembers two numbers
-  per week and needs no watermark. One would follow the latest week seen, so
-  a single row dated far ahead would make all others late.
+  arrive more than the allowed delay after their week. Each micro-batch writes
+  two numbers per week, which add up to the week's counts, so nothing is kept
+  between batches and no watermark is needed. One would follow the latest week
+  seen, so a single row dated far ahead would make all others late.
 """
 
 from __future__ import annotations
@@ -89,33 +90,21 @@ def start_weekly_counts(stream: DataFrame, week: str, arrival: str, violates: Co
     """Per event week: ``rows`` counted and ``violating`` rows among them.
 
     A row counts only if it arrives at most ``max_delay_days`` after its week
-    starts. Updated weeks are written per batch; :func:`latest_weekly_counts`
-    reads the final value of each week.
+    starts. Every batch writes the counts of its own rows;
+    :func:`latest_weekly_counts` adds them up.
     """
     on_time = F.col(arrival) <= F.col(week).cast("timestamp_ntz") + F.expr(f"INTERVAL {max_delay_days} DAYS")
-    counted = (
-        stream.where(on_time)
-        .withColumn("__violates", F.coalesce(violates, F.lit(False)))
-        .groupBy(week)
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.count(F.when(F.col("__violates"), F.lit(1))).cast("bigint").alias("violating"),
-        )
-    )
+    counted = stream.where(on_time).select(week, F.coalesce(violates, F.lit(False)).alias("__violates"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"{BATCH_COLUMN}={batch_id}"))
+        batch.groupBy(week).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if("__violates").alias("violating")
+        ).write.mode("overwrite").parquet(os.path.join(sink, f"{BATCH_COLUMN}={batch_id}"))
 
-    writer = (
-        counted.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = counted.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def latest_weekly_counts(spark: SparkSession, sink: str, week: str) -> DataFrame:
-    """The last written ``rows, violating`` of each week."""
-    df = spark.read.parquet(sink)
-    latest = F.max_by(F.struct("rows", "violating"), BATCH_COLUMN)
-    return df.groupBy(week).agg(latest.alias("v")).select(week, "v.rows", "v.violating")
+    """``rows, violating`` of each week, over all batches so far."""
+    return spark.read.parquet(sink).groupBy(week).agg(F.sum("rows").alias("rows"), F.sum("violating").alias("violating"))

@@ -41,6 +41,17 @@ def test_pairs_with_rows_of_earlier_batches(spark, tmp_path):
     assert spark.read.parquet(history).count() == 6
 
 
+def test_weekly_counts_keep_no_state(spark, tmp_path):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("arrivals", "weeks", "checkpoint"))
+    day = dt.datetime(2024, 1, 2)
+    for bad in (True, False):
+        spark.createDataFrame([(day.date(), day, bad)], SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(SCHEMA).parquet(source)
+        checks.start_weekly_counts(stream, "week", "arrived", F.col("bad"), 35, sink, checkpoint).awaitTermination()
+    assert [tuple(r) for r in checks.latest_weekly_counts(spark, sink, "week").collect()] == [(day.date(), 2, 1)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_quarantine_holds_no_batch_in_memory(spark, tmp_path, monkeypatch):
     held = []
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *_: held.append(self) or self)
