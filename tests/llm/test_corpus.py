@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from nogood import session
 from nogood.llm import (
-    exact_dedup, graph, language_id, line_dedup, near_dedup, packing, passages, phrase_index, preference_pairs,
-    toxicity, url_filter,
+    exact_dedup, graph, language_id, line_dedup, linking, near_dedup, packing, passages, phrase_index,
+    preference_pairs, toxicity, url_filter,
 )
 
 DOCS = "doc_id long, text string, id string, component string"
@@ -232,3 +234,35 @@ def test_short_lines_with_one_changed_character(spark):
     assert len(line) == 60
     table = spark.createDataFrame([(1, line), (2, line.replace("when", "whem")), (3, "hills")], "doc_id long, text string")
     assert {r.doc_id: r.kept for r in line_dedup.line_classes(table).collect()} == {1: True, 2: False, 3: True}
+
+
+def test_lines_of_unlike_sets_are_not_compared_as_texts(spark, monkeypatch):
+    # Made up: all lines begin with the same 60 characters and end in 60 of their own.
+    letters = random.Random(5)
+
+    def run() -> str:
+        return "".join(letters.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(60))
+    begin = run()
+    table = spark.createDataFrame([(i, begin + run()) for i in range(40)], "doc_id long, text string")
+    compared = []
+
+    def stage(rows, name):
+        rows = session.stage(rows, name)
+        compared.extend(rows.collect() if name == "pairs" else [])
+        return rows
+
+    monkeypatch.setattr(linking, "stage", stage)
+    assert line_dedup.line_classes(table).where("kept").count() == 40
+    assert not compared
+
+
+def test_every_copy_of_a_line_with_many_candidates_is_linked(spark):
+    # Made up: 20 copies of each of three lines, each copy with one other character changed.
+    letters = random.Random(6)
+    rows = []
+    for group in range(3):
+        line = "".join(letters.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(120))
+        rows += [(100 * group + i, line[:6 * i] + "#" + line[6 * i + 1:]) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_lines for r in line_dedup.line_classes(table).where("kept").collect()}
+    assert got == {0: 20, 100: 20, 200: 20}
